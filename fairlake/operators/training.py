@@ -129,12 +129,16 @@ def draw_settings(n_trials: int, seed: int = 42) -> list[ForestSettings]:
 # --- fitting and scoring ---------------------------------------------------------------------------------------
 
 def forest_pipeline(features: Sequence[str], label: str, settings: ForestSettings, weight: str | None = "weight",
-                    seed: int = 42, max_bins: int = 128) -> Pipeline:
-    """Assemble (skipping rows with a NULL feature), standardise, then fit the forest."""
+                    seed: int = 42, max_bins: int = 32) -> Pipeline:
+    """Assemble (skipping rows with a NULL feature), standardise, then fit the forest.
+
+    Node ids are cached (and checkpointed to shared storage), so deep trees do not recompute each row's node
+    from the root at every level.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol="__raw", handleInvalid="skip")
     scaler = StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True)
     forest = RandomForestClassifier(featuresCol="__features", labelCol=label, seed=seed, maxBins=max_bins,
-                                    **forest_params(settings, len(features)))
+                                    cacheNodeIds=True, **forest_params(settings, len(features)))
     if weight:
         forest.setWeightCol(weight)
     return Pipeline(stages=[assembler, scaler, forest])
