@@ -303,3 +303,22 @@ UNION ALL SELECT 'silver', 'biased', count(*) FROM ({BIASED_ROWS_SQL}) t
 UNION ALL SELECT 'gold', 'full', count(*) FROM ({BRONZE_ROWS_SQL}) t
 UNION ALL SELECT 'gold', 'biased', count(*) FROM ({BIASED_ROWS_SQL}) t
 """
+
+
+def census_steps() -> list:
+    """Silver cleaning followed by gold encoding as one ordered list of named steps (code books bound later)."""
+    return silver_steps() + [("select_silver", lambda df, columns: df.select(*columns), {"columns": SILVER_COLUMNS})]
+
+
+def run_census_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cleaning and encoding rules as one named-step chain over freshly ingested bronze rows.
+
+    The chain is lazy; Catalyst collapses it into one projection over the bronze scan.
+    """
+    code_books = read_code_books(spark, data_dir)
+    steps = census_steps() + gold_steps(code_books) + [
+        ("select_gold", lambda df, columns: df.select(*columns), {"columns": GOLD_COLUMNS})]
+    return run_named_steps(census_bronze(spark, data_dir), steps)
+
+
+RUN_CENSUS_STEPS_SQL = GOLD_ROWS_SQL

@@ -93,10 +93,12 @@ class LayerCatalog:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         name = self.qualified(layer, table)
-        if self.exists(layer, table):
+        if self.exists(layer, table) and self.spark.table(name).schema.simpleString() == df.schema.simpleString():
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {name}")
         else:
+            # a new table, or one whose columns change: the entry is replaced, its files stay in place
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
         if partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {name}")
