@@ -368,10 +368,10 @@ r AS (SELECT p.district_id, p.sex,
         trim(CASE WHEN l.income LIKE '%.' THEN substr(l.income, 1, length(l.income) - 1) ELSE l.income END, ' ')
           AS income
       FROM p LEFT JOIN l ON p.row_id = l.row_id)
-SELECT district_id, count(*) AS persons, count_if(sex = 'Female') AS women, count_if(sex = 'Male') AS men,
-       count_if(sex = 'Female')::DOUBLE / count(*) AS female_share,
-       CASE WHEN count_if(sex = 'Female') = 0 THEN NULL
-            ELSE count_if(coalesce(sex = 'Female' AND income = '>50K', false))::DOUBLE / count_if(sex = 'Female') END AS rate_female,
-       CASE WHEN count_if(sex = 'Male') = 0 THEN NULL
-            ELSE count_if(coalesce(sex = 'Male' AND income = '>50K', false))::DOUBLE / count_if(sex = 'Male') END AS rate_male
+SELECT district_id, count(*) AS persons, count_if(coalesce(sex = 'Female', false)) AS women, count_if(coalesce(sex = 'Male', false)) AS men,
+       count_if(coalesce(sex = 'Female', false))::DOUBLE / count(*) AS female_share,
+       CASE WHEN count_if(coalesce(sex = 'Female', false)) = 0 THEN NULL
+            ELSE count_if(coalesce(sex = 'Female' AND income = '>50K', false))::DOUBLE / count_if(coalesce(sex = 'Female', false)) END AS rate_female,
+       CASE WHEN count_if(coalesce(sex = 'Male', false)) = 0 THEN NULL
+            ELSE count_if(coalesce(sex = 'Male' AND income = '>50K', false))::DOUBLE / count_if(coalesce(sex = 'Male', false)) END AS rate_male
 FROM r GROUP BY district_id"""

@@ -75,3 +75,19 @@ def stream_scored_accuracy(spark: SparkSession, data_dir: str, catalog: LayerCat
                      (F.col("correct") / F.col("rows")).alias("accuracy"))
     return _run_to_table(spark, out, cat, "gold", "scored_accuracy_hourly", checkpoint, "scored-accuracy",
                          SCORED_ACCURACY_SCHEMA)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------------------------
+
+_WAVE = "CAST(regexp_extract(source_file, 'wave_date=([0-9-]+)', 1) AS DATE)"
+_LAG = f"epoch_us(received_at) - epoch_us(CAST({_WAVE} AS TIMESTAMP))"
+STREAM_WAVE_ARRIVALS_SQL = " UNION ALL ".join(
+    f"SELECT '{src}' AS source, {_WAVE} AS wave_date, count_if({_LAG} < 7 * 86400000000) AS rows, "
+    f"count_if({_LAG} >= 7 * 86400000000) AS dropped FROM {tbl} GROUP BY 1, 2"
+    for src, tbl in (("features", "census_features"), ("labels", "census_labels")))
+STREAM_SCORED_ACCURACY_SQL = """
+WITH s AS (SELECT * FROM (SELECT DISTINCT ON (run_id, row_id) * FROM scored_rows) d
+           WHERE label IS NOT NULL AND prediction IS NOT NULL)
+SELECT run_id, time_bucket(INTERVAL 1 HOUR, scored_at) AS window_start, count(*) AS rows,
+       count_if(prediction = label) AS correct, count_if(prediction = label)::DOUBLE / count(*) AS accuracy
+FROM s GROUP BY 1, 2"""

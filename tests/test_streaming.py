@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from fairlake.plans import census, profiles, scoring
+from fairlake.plans import census, profiles
 from fairlake.sources.catalog import LayerCatalog
 from fairlake.streaming import bronze, incremental, monitors
 from tests.conftest import assert_same_rows, duck
@@ -46,23 +46,12 @@ def test_stream_counts_equal_batch_counts(spark, sf001):
 
 def test_wave_arrivals(spark, sf001):
     out = monitors.stream_wave_arrivals(spark, sf001, _catalog(spark, "s3"))
-    sql = " UNION ALL ".join(f"""
-      SELECT '{src}' AS source, CAST(regexp_extract(source_file, 'wave_date=([0-9-]+)', 1) AS DATE) AS wave_date,
-             count_if(epoch_us(received_at) - epoch_us(CAST(CAST(regexp_extract(source_file, 'wave_date=([0-9-]+)', 1)
-               AS DATE) AS TIMESTAMP)) < 7 * 86400000000) AS rows,
-             count_if(epoch_us(received_at) - epoch_us(CAST(CAST(regexp_extract(source_file, 'wave_date=([0-9-]+)', 1)
-               AS DATE) AS TIMESTAMP)) >= 7 * 86400000000) AS dropped
-      FROM {tbl} GROUP BY 1, 2""" for src, tbl in (("features", "census_features"), ("labels", "census_labels")))
-    assert_same_rows(out, duck(sf001), sql)
+    assert_same_rows(out, duck(sf001), monitors.STREAM_WAVE_ARRIVALS_SQL)
 
 
 def test_scored_accuracy_stream(spark, sf001):
     out = monitors.stream_scored_accuracy(spark, sf001, _catalog(spark, "s4"))
-    sql = f"""{scoring._EVAL}
-      SELECT run_id, time_bucket(INTERVAL 1 HOUR, scored_at) AS window_start, count(*) AS rows,
-             count_if(prediction = label) AS correct, count_if(prediction = label)::DOUBLE / count(*) AS accuracy
-      FROM s GROUP BY 1, 2"""
-    assert_same_rows(out, duck(sf001), sql)
+    assert_same_rows(out, duck(sf001), monitors.STREAM_SCORED_ACCURACY_SQL)
 
 
 def test_incremental_refresh_matches_full_rebuild(spark, sf001):
