@@ -82,25 +82,28 @@ def gold_steps(code_books: DataFrame) -> list:
     ]
 
 
-def bronze_with_presence(features: DataFrame, labels: DataFrame) -> DataFrame:
+def bronze_with_presence(features: DataFrame, labels: DataFrame, columns=None) -> DataFrame:
     """Bronze rows plus ``has_features``: whether the person has a feature line at all.
 
     Both sides are reduced to one row per ``row_id`` by hash aggregation; the full outer join then reuses that
-    partitioning on ``row_id``.
+    partitioning on ``row_id``. ``columns`` limits the feature columns carried (all by default): the latest
+    version is picked as one struct, which the optimiser cannot prune, so a report that needs two columns
+    should ask for two.
     """
-    f = latest_version(features.select("row_id", *FEATURE_NAMES, "received_at")).drop("received_at")
+    keep = [c for c in FEATURE_NAMES if columns is None or c in columns]
+    f = latest_version(features.select("row_id", *keep, "received_at")).drop("received_at")
     lab = one_line_per_key(labels.select("row_id", "income"))
     joined = f.withColumn("__f", F.lit(True)).join(lab, "row_id", "full")
     return joined.select(
         "row_id",
-        *FEATURE_NAMES,
+        *keep,
         F.when(needs_repair("income"), repaired_label("income")).otherwise(F.col("income")).alias("income"),
         F.coalesce(F.col("__f"), F.lit(False)).alias("has_features"),
     )
 
 
-def bronze_rows(features: DataFrame, labels: DataFrame) -> DataFrame:
-    return bronze_with_presence(features, labels).drop("has_features")
+def bronze_rows(features: DataFrame, labels: DataFrame, columns=None) -> DataFrame:
+    return bronze_with_presence(features, labels, columns).drop("has_features")
 
 
 def biased_rows(bronze: DataFrame) -> DataFrame:
@@ -118,8 +121,9 @@ def gold_rows(silver: DataFrame, code_books: DataFrame) -> DataFrame:
 
 # --- convenience: layers computed straight from the deliveries -------------------------------------------------
 
-def census_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bronze_rows(read_features(spark, data_dir), read_labels(spark, data_dir))
+def census_bronze(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Bronze rows from the deliveries; ``columns`` names the feature columns a report needs (all by default)."""
+    return bronze_rows(read_features(spark, data_dir), read_labels(spark, data_dir), columns)
 
 
 def census_silver(spark: SparkSession, data_dir: str, variant: str = "full") -> DataFrame:

@@ -73,11 +73,18 @@ def gold_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stratified_folds(split, LABEL, "row_id", FOLDS, SEED)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint, sized to the rows, and keep it in memory for repeated fits."""
-    shared_dir(df.sparkSession)
+def materialize(df: DataFrame, concurrent: bool = False) -> DataFrame:
+    """Cut lineage with a reliable checkpoint and keep the rows in memory for repeated fits.
+
+    A single fit spreads over at least the default parallelism; a search, which runs several fits at once,
+    keeps partitions coarse (about :data:`ROWS_PER_PARTITION` rows each) so its concurrent fits share the cores.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
     n = df.count()
     parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    if not concurrent:
+        parts = max(parts, spark.sparkContext.defaultParallelism)
     return df.repartition(parts).checkpoint(eager=True).persist()
 
 
@@ -175,7 +182,7 @@ def tune_variant(spark: SparkSession, rows: DataFrame, variant: str, n_trials: i
 
     Returns ``(trials, best, model, path)``.
     """
-    train = materialize(variant_train_rows(rows, variant))
+    train = materialize(variant_train_rows(rows, variant), concurrent=True)
     settings = T.draw_settings(n_trials, seed)
     trials = T.search(train, GOLD_FEATURES, LABEL, settings, "fold", "weight", FOLDS, seed, parallelism)
     best = T.best_trial(trials)

@@ -72,22 +72,22 @@ def _share_of_total(count_col: str) -> F.Column:
 
 def income_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows per repaired income value, NULL its own group."""
-    return value_counts(census_bronze(spark, data_dir), ["income"])
+    return value_counts(census_bronze(spark, data_dir, []), ["income"])
 
 
 def sex_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows per sex value as stored, NULL its own group."""
-    return value_counts(census_bronze(spark, data_dir), ["sex"])
+    return value_counts(census_bronze(spark, data_dir, ["sex"]), ["sex"])
 
 
 def sex_income_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows per (sex, income) pair that occurs."""
-    return value_counts(census_bronze(spark, data_dir), ["sex", "income"])
+    return value_counts(census_bronze(spark, data_dir, ["sex"]), ["sex", "income"])
 
 
 def sex_education_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows per (sex, education), numbered by sex, then most to least common level, then level."""
-    counts = value_counts(census_bronze(spark, data_dir), ["sex", "education"])
+    counts = value_counts(census_bronze(spark, data_dir, ["sex", "education"]), ["sex", "education"])
     return ordered_positions(
         counts, "sex", [F.col("total").desc(), F.col("education").asc_nulls_first()]
     ).select("sex", "education", "total", "position")
@@ -95,14 +95,14 @@ def sex_education_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pct_high_income_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentage of each sex whose income, case-folded, is over 50K; unknown labels stay in the denominator."""
-    return percentage_by_group(census_bronze(spark, data_dir), "sex", _high_income_normalized()).withColumnRenamed(
+    return percentage_by_group(census_bronze(spark, data_dir, ["sex"]), "sex", _high_income_normalized()).withColumnRenamed(
         "pct", "pct_gt50k"
     )
 
 
 def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored value of each categorical bronze column, missing markers included, with its rows."""
-    return domains_of(census_bronze(spark, data_dir), BRONZE_CATEGORICAL)
+    return domains_of(census_bronze(spark, data_dir, BRONZE_CATEGORICAL), BRONZE_CATEGORICAL)
 
 
 def preview_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def imbalance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The bronze rows are reduced once to (sex, income, education) cells; all four profiles come from the cells.
     """
-    cells = census_bronze(spark, data_dir).groupBy("sex", "income", "education").agg(F.count(F.lit(1)).alias("n"))
+    cells = census_bronze(spark, data_dir, ["sex", "education"]).groupBy("sex", "income", "education").agg(F.count(F.lit(1)).alias("n"))
     null_str = F.lit(None).cast("string")
     null_dbl = F.lit(None).cast("double")
     null_pos = F.lit(None).cast("long")
