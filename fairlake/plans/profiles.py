@@ -223,6 +223,20 @@ def numeric_feature_stats_by_label(spark: SparkSession, data_dir: str) -> DataFr
     return stats_by_label(census_gold(spark, data_dir), GOLD_FEATURES, "income")
 
 
+def variant_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the biased filter does to each gold feature besides removing the cohort: mean and population
+    deviation in the full and the biased gold rows, and the shift of the mean, from one pass over gold."""
+    bronze = census_bronze(spark, data_dir).withColumn("in_biased", _in_biased())
+    gold = _gold_with_flag(bronze, read_code_books(spark, data_dir))
+    long = gold.select("in_biased", *[F.col(c).cast("double") for c in GOLD_FEATURES]).unpivot(
+        ["in_biased"], GOLD_FEATURES, "feature", "value")
+    kept = F.when(F.col("in_biased"), F.col("value"))
+    return long.groupBy("feature").agg(
+        F.avg("value").alias("mean_full"), F.stddev_pop("value").alias("stddev_full"),
+        F.avg(kept).alias("mean_biased"), F.stddev_pop(kept).alias("stddev_biased"),
+    ).withColumn("mean_shift", F.col("mean_biased") - F.col("mean_full"))
+
+
 def high_income_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation cohort from full gold: sex 0 (not exactly 'Male') with income 1."""
     gold = census_gold(spark, data_dir)
@@ -356,6 +370,12 @@ GOLD_NULL_AUDIT_SQL = f"WITH gold AS ({GOLD_ROWS_SQL}), goldb AS ({GOLD_BIASED_R
     f"SELECT '{v}' AS variant, '{c}' AS column_name, count(*) AS rows, count_if({c} IS NULL) AS nulls, "
     f"CASE WHEN count(*) = 0 THEN 0.0 ELSE count_if({c} IS NULL)::DOUBLE / count(*) END AS share FROM {t}"
     for v, t in (("full", "gold"), ("biased", "goldb")) for c in GOLD_COLUMNS if c != "row_id")
+VARIANT_FEATURE_SHIFT_SQL = f"WITH gold AS ({GOLD_ROWS_SQL}), goldb AS ({GOLD_BIASED_ROWS_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, (SELECT avg({c}::DOUBLE) FROM gold) AS mean_full, "
+    f"(SELECT stddev_pop({c}::DOUBLE) FROM gold) AS stddev_full, (SELECT avg({c}::DOUBLE) FROM goldb) AS mean_biased, "
+    f"(SELECT stddev_pop({c}::DOUBLE) FROM goldb) AS stddev_biased, "
+    f"(SELECT avg({c}::DOUBLE) FROM goldb) - (SELECT avg({c}::DOUBLE) FROM gold) AS mean_shift"
+    for c in GOLD_FEATURES)
 HIGH_INCOME_COHORT_SQL = f"{_GOLD} SELECT * FROM gold WHERE sex = 0 AND income = 1"
 NUMERIC_FEATURE_STATS_BY_LABEL_SQL = f"{_GOLD} " + " UNION ALL ".join(
     f"SELECT '{c}' AS feature, income, count({c}) AS n, avg({c}::DOUBLE) AS mean, stddev_pop({c}::DOUBLE) AS stddev, "

@@ -63,6 +63,12 @@ def calibration_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration_bins(_scores(spark, data_dir, ("label", "probability")), RUN)
 
 
+def calibration_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration per run and sex group: mean probability against observed positive rate in ten bins, so a
+    model that is calibrated overall but not for women shows up."""
+    return calibration_bins(_scores(spark, data_dir, ("label", "probability")), ["run_id", "sex"])
+
+
 def threshold_sweep_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates and precision per run if the decision threshold moved from 0.1 to 0.9."""
     return threshold_sweep(_scores(spark, data_dir, ("label", "probability")), RUN, THRESHOLDS)
@@ -230,6 +236,10 @@ CALIBRATION_BY_RUN_SQL = f"""{_PROB}
 SELECT run_id, least(floor(10 * probability), 9)::BIGINT AS bin, count(*) AS rows,
        avg(probability) AS mean_probability, count_if(label = 1)::DOUBLE / count(*) AS positive_rate
 FROM s GROUP BY run_id, bin"""
+CALIBRATION_BY_SEX_SQL = f"""{_PROB}
+SELECT run_id, sex, least(floor(10 * probability), 9)::BIGINT AS bin, count(*) AS rows,
+       avg(probability) AS mean_probability, count_if(label = 1)::DOUBLE / count(*) AS positive_rate
+FROM s GROUP BY run_id, sex, bin"""
 THRESHOLD_SWEEP_BY_RUN_SQL = f"""{_PROB}
 SELECT run_id, t.threshold, count_if(probability >= t.threshold) AS flagged,
   {_div("count_if(probability >= t.threshold AND label = 1)", "count_if(label = 1)")} AS tpr,

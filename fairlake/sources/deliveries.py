@@ -101,6 +101,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
+                   missing: str | None = None) -> DataFrame:
+    """Scan delimited text deliveries with a declared schema.
+
+    Leading spaces after each comma are dropped (the census files write ``39, State-gov, ...``); ``missing``
+    optionally names a marker read as NULL. A ``?`` stays a value unless it is named here.
+    """
+    reader = spark.read.schema(schema).option("header", header).option("ignoreLeadingWhiteSpace", True)
+    if missing is not None:
+        reader = reader.option("nullValue", missing)
+    return reader.csv(path)
+
+
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "census_features", FEATURE_SCHEMA)
 

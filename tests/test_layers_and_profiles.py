@@ -30,6 +30,7 @@ CASES = [
     (profiles.unknown_category_values, profiles.UNKNOWN_CATEGORY_VALUES_SQL),
     (profiles.gold_null_audit, profiles.GOLD_NULL_AUDIT_SQL),
     (profiles.high_income_cohort, profiles.HIGH_INCOME_COHORT_SQL),
+    (profiles.variant_feature_shift, profiles.VARIANT_FEATURE_SHIFT_SQL),
     (profiles.numeric_feature_stats_by_label, profiles.NUMERIC_FEATURE_STATS_BY_LABEL_SQL),
     (profiles.district_imbalance_profile, profiles.DISTRICT_IMBALANCE_PROFILE_SQL),
     (deliveries.dedupe_feature_deliveries, deliveries.DEDUPE_FEATURE_DELIVERIES_SQL),

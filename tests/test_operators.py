@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from fairlake.functions.labels import normalized_label, repaired_label
 from fairlake.operators import evaluation as V
@@ -168,3 +167,15 @@ def test_search_refit_and_roundtrip(spark, tmp_path):
     assert T.load_examples(spark, path).count() == 5
     with pytest.raises(Exception):
         T.save_model(model, path, df, ["a", "b"])
+
+
+def test_delimited_deliveries_round_trip(spark, sf0001, tmp_path):
+    from fairlake.sources.deliveries import LABEL_SCHEMA, read_delimited, read_labels
+
+    labels = read_labels(spark, sf0001)
+    out = str(tmp_path / "labels_csv")
+    labels.write.option("header", True).csv(out)
+    back = read_delimited(spark, out, LABEL_SCHEMA)
+    assert back.schema == LABEL_SCHEMA
+    assert back.count() == labels.count()
+    assert sorted(r.row_id for r in back.collect()) == sorted(r.row_id for r in labels.collect())
