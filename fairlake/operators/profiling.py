@@ -45,7 +45,7 @@ def ordered_positions(df: DataFrame, group: str, order: Sequence[Column], positi
         (F.sum("__size").over(Window.orderBy(F.col(group).asc_nulls_first())) - F.col("__size")).alias("__offset"),
     )
     return (
-        inner.join(F.broadcast(offsets), inner[group].eqNullSafe(offsets[group]))
+        inner.join(offsets, inner[group].eqNullSafe(offsets[group]))
         .drop(offsets[group])
         .withColumn(position, (F.col("__offset") + F.col("__pos")).cast("long"))
         .drop("__pos", "__offset")
@@ -95,11 +95,6 @@ def stats_by_label(df: DataFrame, features: Sequence[str], label: str) -> DataFr
     )
 
 
-def approx_quantiles(df: DataFrame, group: str, column: str, quantiles: Sequence[float], accuracy: int = 10_000) -> Column:
-    """Quantiles of a column with rank error at most ``1 / accuracy`` of the group's count."""
-    return F.percentile_approx(F.col(column), list(quantiles), accuracy)
-
-
 def approx_distinct_by_group(df: DataFrame, group: str, column: str, rsd: float = 0.02) -> DataFrame:
     """Exact lines and a HyperLogLog++ estimate of distinct values per group; registers merge map-side."""
     return df.groupBy(group).agg(

@@ -106,6 +106,15 @@ def bronze_rows(features: DataFrame, labels: DataFrame, columns=None) -> DataFra
     return bronze_with_presence(features, labels, columns).drop("has_features")
 
 
+def in_biased() -> F.Column:
+    """True when a bronze row survives the biased filter, false otherwise (never NULL)."""
+    cohort = None
+    for c, v in BIASED_OUT.items():
+        term = F.col(c) == F.lit(v)
+        cohort = term if cohort is None else cohort & term
+    return F.coalesce(~cohort, F.lit(False))
+
+
 def biased_rows(bronze: DataFrame) -> DataFrame:
     """Remove every high-income woman with SQL three-valued logic (NULL comparisons drop the row)."""
     return exclude_cohort(bronze, BIASED_OUT)

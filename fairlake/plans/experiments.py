@@ -31,10 +31,10 @@ from fairlake.plans.census import (
     census_bronze,
     gold_rows,
     gold_steps,
+    in_biased,
     silver_rows,
     silver_steps,
 )
-from fairlake.plans.profiles import _in_biased
 from fairlake.plans.sampling import FOLDS, KEEP_FRACTION, SEED, high_income_women, holdout_split
 from fairlake.sources.catalog import LayerCatalog, shared_dir
 from fairlake.sources.deliveries import TRIAL_SCHEMA, read_code_books, read_trials
@@ -66,7 +66,7 @@ def gold_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     The biased flag comes from the bronze row each gold row was built from, so the biased subset equals the
     rows of the biased gold table without building it separately.
     """
-    bronze = census_bronze(spark, data_dir).withColumn("in_biased", _in_biased())
+    bronze = census_bronze(spark, data_dir).withColumn("in_biased", in_biased())
     silver = run_named_steps(bronze, silver_steps())
     gold = run_named_steps(silver, gold_steps(read_code_books(spark, data_dir))).select(*GOLD_COLUMNS, "in_biased")
     split = holdout_split(gold)

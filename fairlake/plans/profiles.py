@@ -26,7 +26,6 @@ from fairlake.operators.profiling import (
 )
 from fairlake.operators.steps import run_named_steps, run_steps_tracking_hits
 from fairlake.plans.census import (
-    BIASED_OUT,
     BRONZE_CATEGORICAL,
     BRONZE_COLUMNS,
     BRONZE_ROWS_SQL,
@@ -43,22 +42,14 @@ from fairlake.plans.census import (
     census_gold,
     census_silver,
     gold_steps,
+    in_biased,
     silver_steps,
 )
-from fairlake.sources.deliveries import FEATURE_NAMES, read_code_books, read_features, read_labels
+from fairlake.sources.deliveries import read_code_books, read_features, read_labels
 
 HIGH_INCOME = ">50K"
 
 
-def _in_biased() -> F.Column:
-    """True when a bronze row survives the biased filter NOT (sex = 'Female' AND income = '>50K')."""
-    cond = None
-    for c, v in BIASED_OUT.items():
-        term = F.col(c) == F.lit(v)
-        cond = term if cond is None else cond & term
-    return F.coalesce(~cond, F.lit(False))
-
-
 def _high_income_normalized() -> F.Column:
     return F.coalesce(normalized_label("income") == F.lit(HIGH_INCOME), F.lit(False))
 
@@ -162,7 +153,7 @@ def age_band_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def representation_by_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and shares of each (sex, label) cell in the full and the biased silver tables, from one pass."""
-    bronze = census_bronze(spark, data_dir).withColumn("in_biased", _in_biased())
+    bronze = census_bronze(spark, data_dir).withColumn("in_biased", in_biased())
     flagged = _silver_with_flag(bronze)
     cells = flagged.groupBy("sex", "income").agg(
         F.count(F.lit(1)).alias("rows_full"), F.count_if("in_biased").alias("rows_biased"))
@@ -181,7 +172,7 @@ def _silver_with_flag(bronze_flagged: DataFrame) -> DataFrame:
 
 def cleaning_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each silver cleaning rule changed, for the full and the biased variant, all eight pairs present."""
-    bronze = census_bronze(spark, data_dir).withColumn("in_biased", _in_biased())
+    bronze = census_bronze(spark, data_dir).withColumn("in_biased", in_biased())
     tracked = run_steps_tracking_hits(
         bronze, silver_steps(), CLEANING_RULES, ["workclass", "occupation", "native_country"])
     aggs = []
@@ -206,7 +197,7 @@ def unknown_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULLs per gold column in both variants (22 rows), from one pass over gold with the biased flag."""
-    bronze = census_bronze(spark, data_dir).withColumn("in_biased", _in_biased())
+    bronze = census_bronze(spark, data_dir).withColumn("in_biased", in_biased())
     gold = _gold_with_flag(bronze, read_code_books(spark, data_dir))
     cols = [c for c in GOLD_COLUMNS if c != "row_id"]
     full = null_counts(gold, cols).withColumn("variant", F.lit("full"))
@@ -226,7 +217,7 @@ def numeric_feature_stats_by_label(spark: SparkSession, data_dir: str) -> DataFr
 def variant_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the biased filter does to each gold feature besides removing the cohort: mean and population
     deviation in the full and the biased gold rows, and the shift of the mean, from one pass over gold."""
-    bronze = census_bronze(spark, data_dir).withColumn("in_biased", _in_biased())
+    bronze = census_bronze(spark, data_dir).withColumn("in_biased", in_biased())
     gold = _gold_with_flag(bronze, read_code_books(spark, data_dir))
     long = gold.select("in_biased", *[F.col(c).cast("double") for c in GOLD_FEATURES]).unpivot(
         ["in_biased"], GOLD_FEATURES, "feature", "value")
