@@ -69,7 +69,8 @@ def gold_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = census_bronze(spark, data_dir).withColumn("in_biased", in_biased())
     silver = run_named_steps(bronze, silver_steps())
     gold = run_named_steps(silver, gold_steps(read_code_books(spark, data_dir))).select(*GOLD_COLUMNS, "in_biased")
-    split = holdout_split(gold)
+    shared_dir(spark)
+    split = holdout_split(gold.checkpoint(eager=True))
     return S.stratified_folds(split, LABEL, "row_id", FOLDS, SEED)
 
 

@@ -18,7 +18,6 @@ from fairlake.operators.encoding import unknown_values
 from fairlake.operators.profiling import (
     approx_distinct_by_group,
     category_domains as domains_of,
-    null_counts,
     ordered_positions,
     percentage_by_group,
     stats_by_label,
@@ -196,13 +195,24 @@ def unknown_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULLs per gold column in both variants (22 rows), from one pass over gold with the biased flag."""
+    """NULLs per gold column in both variants (22 rows), from one aggregation over gold with the biased flag."""
     bronze = census_bronze(spark, data_dir).withColumn("in_biased", in_biased())
     gold = _gold_with_flag(bronze, read_code_books(spark, data_dir))
     cols = [c for c in GOLD_COLUMNS if c != "row_id"]
-    full = null_counts(gold, cols).withColumn("variant", F.lit("full"))
-    biased = null_counts(gold.where("in_biased"), cols).withColumn("variant", F.lit("biased"))
-    return full.unionByName(biased).select("variant", "column_name", "rows", "nulls", "share")
+    kept = F.col("in_biased")
+    wide = gold.agg(
+        F.count(F.lit(1)).alias("rows_full"), F.count_if(kept).alias("rows_biased"),
+        *[F.count_if(F.col(c).isNull()).alias(f"full:{c}") for c in cols],
+        *[F.count_if(F.col(c).isNull() & kept).alias(f"biased:{c}") for c in cols],
+    )
+    long = wide.unpivot(["rows_full", "rows_biased"], [f"{v}:{c}" for v in ("full", "biased") for c in cols],
+                        "key", "nulls")
+    variant = F.split_part(F.col("key"), F.lit(":"), F.lit(1))
+    rows = F.when(variant == "full", F.col("rows_full")).otherwise(F.col("rows_biased"))
+    return long.select(
+        variant.alias("variant"), F.split_part(F.col("key"), F.lit(":"), F.lit(2)).alias("column_name"),
+        rows.alias("rows"), "nulls",
+        F.coalesce(F.try_divide(F.col("nulls").cast("double"), rows), F.lit(0.0)).alias("share"))
 
 
 def _gold_with_flag(bronze_flagged: DataFrame, code_books: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fairlake.operators import sampling as S
 from fairlake.operators.training import assemble_arrays, standardize_columns
 from fairlake.plans.census import GOLD_BIASED_ROWS_SQL, GOLD_COLUMNS, GOLD_FEATURES, GOLD_ROWS_SQL, census_gold
+from fairlake.sources.catalog import shared_dir
 
 SEED = 42
 TEST_FRACTION = Fraction(1, 5)
@@ -18,6 +19,13 @@ FOLDS = 5
 KEEP_FRACTION = 0.25
 
 
+def materialized_gold(spark: SparkSession, data_dir: str, variant: str = "full") -> DataFrame:
+    """Gold rows cut from their lineage (reliable checkpoint in the shared folder): the sampling jobs read
+    their input in several passes, and this keeps each pass from redoing the deduplication shuffle."""
+    shared_dir(spark)
+    return census_gold(spark, data_dir, variant).checkpoint(eager=True)
+
+
 def high_income_women() -> F.Column:
     """The under-represented cohort in gold: sex 0 with income 1."""
     return (F.col("sex") == 0) & (F.col("income") == 1)
@@ -29,12 +37,12 @@ def holdout_split(gold: DataFrame, seed=SEED) -> DataFrame:
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split full gold once into 80% train and 20% test rows, keeping label proportions, repeatably."""
-    return holdout_split(census_gold(spark, data_dir)).select("row_id", "income", "split")
+    return holdout_split(materialized_gold(spark, data_dir)).select("row_id", "income", "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five label-stratified folds over the gold rows, repeatably."""
-    return S.stratified_folds(census_gold(spark, data_dir), "income", "row_id", FOLDS, SEED).select(
+    return S.stratified_folds(materialized_gold(spark, data_dir), "income", "row_id", FOLDS, SEED).select(
         "row_id", "income", "fold")
 
 
@@ -51,13 +59,13 @@ def sex_label_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undersample_high_income_women(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep exactly round(0.25 m) of the m high-income women, chosen by seeded draw, and every other row."""
-    return S.undersample(census_gold(spark, data_dir), high_income_women(), KEEP_FRACTION, "row_id", SEED).select(
+    return S.undersample(materialized_gold(spark, data_dir), high_income_women(), KEEP_FRACTION, "row_id", SEED).select(
         *GOLD_COLUMNS)
 
 
 def oversample_sex_label_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat rows until every (sex, label) cell has as many rows as the largest."""
-    return S.oversample(census_gold(spark, data_dir), ["sex", "income"], "row_id", SEED).select(
+    return S.oversample(materialized_gold(spark, data_dir), ["sex", "income"], "row_id", SEED).select(
         "row_id", "copy", *[c for c in GOLD_COLUMNS if c != "row_id"])
 
 
