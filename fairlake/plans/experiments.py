@@ -286,7 +286,8 @@ def append_trials(spark: SparkSession, cat: LayerCatalog, data_dir: str, variant
     """Append a search's trials under its experiment and run; entries already logged for the run are skipped,
     so a retried append never duplicates them. Returns the rows of this run as logged."""
     log = _log(spark, cat, data_dir)
-    next_uid = (log.agg(F.max("trial_uid")).first()[0] or -1) + 1
+    last_uid = log.agg(F.max("trial_uid")).first()[0]
+    next_uid = 0 if last_uid is None else last_uid + 1
     rows = [(next_uid + t.trial, experiment_name(variant), run_id, t.trial, t.settings.n_estimators,
              t.settings.max_depth, t.settings.max_features, t.settings.bootstrap, t.settings.criterion,
              t.settings.min_samples_split, t.settings.min_samples_leaf, t.cv_accuracy, t.status,
