@@ -11,6 +11,8 @@ copy and swap makes a rerun, or a run restarted after a stop, replace the tables
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,10 +222,10 @@ def census_layers_refresh(spark: SparkSession, data_dir: str, catalog: LayerCata
     cat = _catalog(spark, catalog)
     _write_bronze(spark, data_dir, cat)
     _write_biased_bronze(spark, cat)
-    for variant in VARIANT_TABLES:
-        _write_silver(cat, variant)
-    for variant in VARIANT_TABLES:
-        _write_gold(spark, data_dir, cat, variant)
+    # the two variants of a layer are independent: each pair is written as two concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=len(VARIANT_TABLES)) as pool:
+        list(pool.map(lambda v: _write_silver(cat, v), VARIANT_TABLES))
+        list(pool.map(lambda v: _write_gold(spark, data_dir, cat, v), VARIANT_TABLES))
     return layer_counts(cat)
 
 
