@@ -44,6 +44,7 @@ from fairlake.plans.census import (
     in_biased,
     silver_steps,
 )
+from fairlake.sources.catalog import shared_dir
 from fairlake.sources.deliveries import read_code_books, read_features, read_labels
 
 HIGH_INCOME = ">50K"
@@ -53,6 +54,13 @@ def _high_income_normalized() -> F.Column:
     return F.coalesce(normalized_label("income") == F.lit(HIGH_INCOME), F.lit(False))
 
 
+def _small_cut(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small aggregate (reliable checkpoint in the shared folder) that several branches
+    of one report read, so the layer rows beneath it are built once instead of once per branch."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _share_of_total(count_col: str) -> F.Column:
     """A cell's count over the sum of all cells; the cell table is small, so one window over it is cheap."""
     return F.col(count_col) / F.sum(count_col).over(Window.partitionBy())
@@ -77,7 +85,7 @@ def sex_income_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sex_education_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows per (sex, education), numbered by sex, then most to least common level, then level."""
-    counts = value_counts(census_bronze(spark, data_dir, ["sex", "education"]), ["sex", "education"])
+    counts = _small_cut(value_counts(census_bronze(spark, data_dir, ["sex", "education"]), ["sex", "education"]))
     return ordered_positions(
         counts, "sex", [F.col("total").desc(), F.col("education").asc_nulls_first()]
     ).select("sex", "education", "total", "position")
@@ -108,7 +116,8 @@ def imbalance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The bronze rows are reduced once to (sex, income, education) cells; all four profiles come from the cells.
     """
-    cells = census_bronze(spark, data_dir, ["sex", "education"]).groupBy("sex", "income", "education").agg(F.count(F.lit(1)).alias("n"))
+    cells = _small_cut(census_bronze(spark, data_dir, ["sex", "education"]).groupBy("sex", "income", "education").agg(
+        F.count(F.lit(1)).alias("n")))
     null_str = F.lit(None).cast("string")
     null_dbl = F.lit(None).cast("double")
     null_pos = F.lit(None).cast("long")
