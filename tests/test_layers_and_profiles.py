@@ -46,3 +46,46 @@ CASES = [
 @pytest.mark.parametrize("fn,sql", CASES, ids=[fn.__name__ for fn, _ in CASES])
 def test_matches_reference_sql(spark, sf001, fn, sql):
     assert_same_rows(fn(spark, sf001), duck(sf001), sql)
+
+
+def test_approx_quantiles_within_rank_error(spark, sf001):
+    import bisect
+    import math
+
+    out = {r.sex: r for r in profiles.approx_age_quantiles_by_sex(spark, sf001).collect()}
+    con = duck(sf001)
+    rows = con.execute(f"SELECT sex, age, hours_per_week FROM ({census.SILVER_ROWS_SQL}) s").fetchall()
+    groups = {}
+    for sex, age, hours in rows:
+        groups.setdefault(sex, ([], []))
+        if age is not None:
+            groups[sex][0].append(age)
+        if hours is not None:
+            groups[sex][1].append(hours)
+    assert set(out) == set(groups)
+    for sex, (ages, hours) in groups.items():
+        r = out[sex]
+        assert r.n == len(ages)
+        for values, got, q in ((ages, r.age_q1, 0.25), (ages, r.age_median, 0.5), (ages, r.age_q3, 0.75),
+                               (hours, r.hours_median, 0.5)):
+            if not values:
+                assert got is None
+                continue
+            values = sorted(values)
+            m = len(values)
+            lo, hi = bisect.bisect_left(values, got) + 1, bisect.bisect_right(values, got)
+            target = math.ceil(q * m)
+            assert lo <= hi, f"{got} is not a value of the group"
+            assert max(lo - target, target - hi, 0) <= 0.01 * m
+
+
+def test_approx_persons_within_ten_percent(spark, sf001):
+    out = {r.district_id: r for r in profiles.approx_persons_per_district(spark, sf001).collect()}
+    exact = duck(sf001).execute(
+        "SELECT district_id, count(*), count(DISTINCT row_id) FROM census_features GROUP BY district_id").fetchall()
+    assert len(out) == len(exact)
+    for district, lines, persons in exact:
+        r = out[district]
+        assert r.lines == lines
+        assert abs(r.persons_estimate - persons) <= 0.1 * persons
+        assert r.persons_estimate >= 1
