@@ -164,14 +164,21 @@ def fold_accuracy(model: PipelineModel, held_out: DataFrame, label: str) -> tupl
 
 
 def cross_validate(rows: DataFrame, features: Sequence[str], label: str, settings: ForestSettings, fold: str = "fold",
-                   weight: str | None = "weight", k: int = 5, seed: int = 42) -> list[tuple[int, int, float]]:
-    """Fit on k−1 folds and score the remaining one, for each fold: ``[(fold, rows, accuracy)]``."""
-    out = []
-    for f in range(k):
+                   weight: str | None = "weight", k: int = 5, seed: int = 42,
+                   parallel_folds: int = 1) -> list[tuple[int, int, float]]:
+    """Fit on k−1 folds and score the remaining one, for each fold: ``[(fold, rows, accuracy)]``.
+
+    With ``parallel_folds`` above 1 the folds are fitted as concurrent Spark jobs.
+    """
+    def one(f: int) -> tuple[int, int, float]:
         model = fit_forest(rows.where(F.col(fold) != f), features, label, settings, weight, seed)
         n, acc = fold_accuracy(model, rows.where(F.col(fold) == f), label)
-        out.append((f, n, acc))
-    return out
+        return f, n, acc
+
+    if parallel_folds <= 1:
+        return [one(f) for f in range(k)]
+    with ThreadPoolExecutor(max_workers=min(parallel_folds, k)) as pool:
+        return list(pool.map(one, range(k)))
 
 
 @dataclass
@@ -187,14 +194,14 @@ class Trial:
 
 def search(rows: DataFrame, features: Sequence[str], label: str, settings: Sequence[ForestSettings],
            fold: str = "fold", weight: str | None = "weight", k: int = 5, seed: int = 42,
-           parallelism: int = 4) -> list[Trial]:
-    """Score every setting by k-fold accuracy. Trials run concurrently as separate Spark jobs; a trial that
-    raises is recorded as FAILED with no score."""
+           parallelism: int = 4, parallel_folds: int = 1) -> list[Trial]:
+    """Score every setting by k-fold accuracy. Trials (and, with ``parallel_folds``, the folds of a trial) run
+    concurrently as separate Spark jobs; a trial that raises is recorded as FAILED with no score."""
 
     def run(i: int, s: ForestSettings) -> Trial:
         start = time.time()
         try:
-            folds = cross_validate(rows, features, label, s, fold, weight, k, seed)
+            folds = cross_validate(rows, features, label, s, fold, weight, k, seed, parallel_folds)
             accs = [a for _, _, a in folds]
             score_ = sum(accs) / len(accs)
             return Trial(i, s, score_, "FINISHED", start, time.time())
