@@ -89,3 +89,19 @@ def test_approx_persons_within_ten_percent(spark, sf001):
         assert r.lines == lines
         assert abs(r.persons_estimate - persons) <= 0.1 * persons
         assert r.persons_estimate >= 1
+
+
+def test_second_repair_changes_only_trailing_periods(spark, sf001):
+    from fairlake.functions.labels import needs_repair, repaired_label
+    from fairlake.sources.catalog import LayerCatalog
+
+    cat = LayerCatalog(spark, namespaces={"bronze": "bronze_repair_twice"})
+    deliveries.repair_income_labels(spark, sf001, cat)
+    before = {r.row_id: r.income for r in cat.table("bronze", deliveries.LABEL_TABLE).collect()}
+    deliveries.update_where(cat, "bronze", deliveries.LABEL_TABLE, "income", repaired_label("income"),
+                            needs_repair("income"))
+    after = {r.row_id: r.income for r in cat.table("bronze", deliveries.LABEL_TABLE).collect()}
+    assert before.keys() == after.keys()
+    changed = [k for k in before if before[k] != after[k]]
+    assert changed, "the data holds labels with a period followed by a space"
+    assert all(before[k].endswith(".") for k in changed)
