@@ -180,9 +180,12 @@ def _silver_with_flag(bronze_flagged: DataFrame) -> DataFrame:
 
 def cleaning_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each silver cleaning rule changed, for the full and the biased variant, all eight pairs present."""
-    bronze = census_bronze(spark, data_dir).withColumn("in_biased", in_biased())
+    # only the rule steps can change the compared columns, so the rows carry just what those rules read
+    rule_steps = [step for step in silver_steps() if step[0] in CLEANING_RULES]
+    bronze = census_bronze(spark, data_dir, ["workclass", "occupation", "native_country", "race", "sex"]).withColumn(
+        "in_biased", in_biased())
     tracked = run_steps_tracking_hits(
-        bronze, silver_steps(), CLEANING_RULES, ["workclass", "occupation", "native_country"])
+        bronze, rule_steps, CLEANING_RULES, ["workclass", "occupation", "native_country"])
     aggs = []
     for rule in CLEANING_RULES:
         hit = F.col(f"hit_{rule}") == 1
