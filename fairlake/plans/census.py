@@ -30,7 +30,7 @@ from fairlake.operators.deliveries import latest_version, one_line_per_key
 from fairlake.operators.encoding import encode_binary, encode_categories
 from fairlake.operators.steps import run_named_steps
 from fairlake.sources.catalog import LayerCatalog
-from fairlake.sources.deliveries import FEATURE_NAMES, read_code_books, read_features, read_labels
+from fairlake.sources.deliveries import FEATURE_COLUMNS, FEATURE_NAMES, read_code_books, read_features, read_labels
 
 BRONZE_COLUMNS = ["row_id", *FEATURE_NAMES, "income"]
 SILVER_DROPPED = ["fnlwgt", "education", "capital_gain", "capital_loss"]
@@ -138,7 +138,12 @@ def census_bronze(spark: SparkSession, data_dir: str, columns=None) -> DataFrame
 
 
 def census_silver(spark: SparkSession, data_dir: str, variant: str = "full") -> DataFrame:
-    bronze = census_bronze(spark, data_dir)
+    """Silver rows from the deliveries. The columns silver drops are never read: they enter the steps as typed
+    NULL placeholders, so the drop step still checks its names while the scan skips them."""
+    types = dict((n, t) for n, t in FEATURE_COLUMNS)
+    kept = [c for c in FEATURE_NAMES if c not in SILVER_DROPPED]
+    bronze = census_bronze(spark, data_dir, kept).withColumns(
+        {c: F.lit(None).cast(types[c]) for c in SILVER_DROPPED})
     return silver_rows(biased_rows(bronze) if variant == "biased" else bronze)
 
 
