@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fairlake.sources.catalog import shared_dir
 
@@ -22,22 +24,34 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Itera
             yield batch.slice(start, rows)
 
 
-def map_rows(df: DataFrame, schema: str, row: Callable[..., tuple]) -> DataFrame:
-    """One output row for each input row: ``row`` gets the columns' values and returns those of ``schema``."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
+def map_rows(df: DataFrame, schema: str, rows: Callable[..., Iterable[tuple]]) -> DataFrame:
+    """``rows`` gets the columns of some rows of ``df`` as lists and makes rows of ``schema`` from them."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
         for batch in slices(batches):
-            made = [row(*values) for values in zip(*(column.to_pylist() for column in batch.columns))]
-            columns = list(zip(*made)) or [()] * len(fields)
+            columns = list(zip(*rows(*(column.to_pylist() for column in batch.columns)))) or [()] * len(fields)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
 
     return df.mapInArrow(run, schema)
 
 
+def select_texts(df: DataFrame, values: Callable[[list], list], column: str | None = None) -> DataFrame:
+    """The rows of ``df`` for whose ``text`` the function gives a value; ``column``, if named, takes that value."""
+    fields = to_arrow_schema(df.schema)
+    text = df.columns.index("text")
+
+    def run(batches):
+        for batch in slices(batches):
+            made = values(batch.column(text).to_pylist())
+            if column:
+                at = fields.get_field_index(column)
+                batch = batch.set_column(at, column, pa.array(made, fields.field(at).type))
+            yield batch.filter(pa.array([v is not None for v in made], pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and cut its lineage there."""
     shared_dir(df.sparkSession)

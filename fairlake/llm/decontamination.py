@@ -12,12 +12,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlake.llm.common import map_rows, materialize
+from fairlake.llm.common import map_rows, materialize, select_texts
 
 #: Characters of benchmark text searched for in one pass; a larger benchmark is searched in several passes.
 CHARS_AT_ONCE = 20_000_000
@@ -111,14 +110,15 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         (F.size("spans") > 0).alias("contaminated"), "items", "spans")
 
 
-def _search(tables, last: bool):
-    """One pass over a row; the text is carried on only if another pass follows."""
-    def search(key, text, _, spans, items):
-        words = words_of(text)
-        found, owners = tables.value.find(words)
-        before = zip(spans[::2], spans[1::2])
-        names = sorted({*items, *(o for o in owners if o is not None)})
-        return key, None if last else text, len(words), _merged([*before, *found]), names
+def _search(tables: Broadcast, last: bool):
+    """One pass over some rows; texts are carried on only if another pass follows."""
+    def search(*columns):
+        for key, text, _, spans, items in zip(*columns):
+            words = words_of(text)
+            found, owners = tables.value.find(words)
+            before = zip(spans[::2], spans[1::2])
+            names = sorted({*items, *(o for o in owners if o is not None)})
+            yield key, None if last else text, len(words), _merged([*before, *found]), names
 
     return search
 
@@ -126,14 +126,10 @@ def _search(tables, last: bool):
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs`` in whose text no passage of ``items`` occurs; documents without words stay."""
     for last, tables in _searches(items, window):
-        docs = docs.where(_free_of(tables)("text"))
+        docs = select_texts(docs, _clean(tables))
         docs = docs if last else materialize(docs)
     return docs
 
 
-def _free_of(tables: Broadcast):
-    @F.pandas_udf("boolean")
-    def free(texts: pd.Series) -> pd.Series:
-        return pd.Series([not tables.value.find(words_of(text))[0] for text in texts], dtype=bool)
-
-    return free
+def _clean(tables: Broadcast):
+    return lambda texts: [None if tables.value.find(words_of(text))[0] else True for text in texts]

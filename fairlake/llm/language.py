@@ -11,18 +11,17 @@ import re
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlake.llm.common import map_rows, materialize, slices
+from fairlake.llm.common import map_rows, materialize, select_texts, slices
 
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _WORDS = bytes(c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 #: Words whose scores a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 LONGEST = 5
 
 
@@ -38,52 +37,66 @@ def grams_of(word: bytes, size: int) -> list[str]:
 
 
 class LanguageModel:
-    """Log frequencies of words and of n-grams of each size, one row of numbers per entry."""
+    """Log frequencies of words and of n-grams: a row of ``logs`` for each, with a column for each language."""
 
     def __init__(self, languages: list[str], words: dict[str, list[int]], grams: dict[str, list[int]]):
         self.languages = languages
-        self.known = self._logs({w.encode(): n for w, n in words.items()})
-        self.grams = {size: self._logs({g: n for g, n in grams.items() if len(g) == size})
-                      for size in range(LONGEST, 0, -1)}
-        self.rows: dict[bytes, np.ndarray] = {}
-
-    def _logs(self, counts: dict) -> dict:
-        if not counts:
-            return {}
-        table = np.array(list(counts.values()), np.float64) + 0.5
-        return dict(zip(counts, np.log(table / table.sum(axis=0)).astype(np.float32)))
-
-    def __getstate__(self):
-        return self.__dict__ | {"rows": {}}
-
-    def word(self, word: bytes) -> np.ndarray:
-        """Log frequency of the word in each language, or the mean over its longest known n-grams."""
-        row = self.known.get(word)
-        if row is None:
-            for size, logs in self.grams.items():
-                found = [logs[g] for g in grams_of(word, size) if g in logs]
-                if found:
-                    row = sum(found) / len(found)
-                    break
-            else:
-                row = np.zeros(len(self.languages), np.float32)
-        if len(self.rows) >= REMEMBERED:
-            self.rows.clear()
-        self.rows[word] = row
-        return row
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its share of the likelihood, between 0 and 1."""
-        if not self.languages or not text or not _LETTER.search(text):
-            return UNDETERMINED, 0.0
-        total = np.zeros(len(self.languages))
-        counts = Counter(words_of(text))
-        if counts:
-            rows = [self.rows.get(w) if w in self.rows else self.word(w) for w in counts]
-            total += np.fromiter(counts.values(), np.float64, len(counts)) @ np.array(rows, np.float64)
-        share = np.exp(total - total.max())
-        best = int(share.argmax())
-        return self.languages[best], float(share[best] / share.sum())
+        self.known = {w.encode(): i for i, w in enumerate(words)}
+        self.grams = {g: i for i, g in enumerate(grams)}
+        self.logs = self._logs(list(words.values()), [0] * len(words))
+        self.gram_logs = self._logs(list(grams.values()), [len(g) for g in grams])
+        self.seen: dict[bytes, int] = {}
+        self.rows = self.logs
+
+    def _logs(self, counts: list, kinds: list[int]) -> np.ndarray:
+        """Log share of each count among those of its kind, by language."""
+        table = np.array(counts, np.float64).reshape(-1, max(1, len(self.languages))) + 0.5
+        for kind in set(kinds):
+            own = np.array(kinds) == kind
+            table[own] = np.log(table[own] / table[own].sum(axis=0))
+        return table.astype(np.float32)
+
+    def _longest(self, word: bytes) -> list[int]:
+        """The word's longest n-grams that are known; none if not even a character is."""
+        marked = f"<{word.decode('utf-8', 'replace')}>"
+        for size in range(min(LONGEST, len(marked)), 0, -1):
+            found = [i for i in map(self.grams.get, [marked[k:k + size] for k in range(len(marked) - size + 1)]) if i is not None]
+            if found:
+                return found
+        return []
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the rows of words: their own, or the mean over their n-grams."""
+        if len(self.seen) > REMEMBERED or not self.seen:
+            self.seen, self.rows = dict(self.known), self.logs
+        new = [w for w in words if w not in self.seen]
+        found = [self._longest(w) for w in new]
+        sizes = np.array([len(f) for f in found], np.int64)
+        sums = np.zeros((len(new), len(self.languages)), np.float32)
+        if sizes.any():
+            flat = self.gram_logs[np.fromiter((i for f in found for i in f), np.int64, sizes.sum())]
+            some = np.flatnonzero(sizes)
+            starts = (np.cumsum(sizes) - sizes)[some]
+            sums[some] = np.add.reduceat(flat, starts, axis=0) / sizes[some, None]
+        self.seen.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+        self.rows = np.concatenate([self.rows, sums])
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """For each text the likeliest language and its share of the likelihood, between 0 and 1."""
+        split = [words_of(t) if self.languages and t and _LETTER.search(t) else None for t in texts]
+        new = set().union(*(s for s in split if s)).difference(self.seen)
+        if new:
+            self._learn(set().union(*(s for s in split if s)))
+        out = []
+        for words in split:
+            if words is None:
+                out.append((UNDETERMINED, 0.0))
+                continue
+            total = self.rows[[self.seen[w] for w in words]].sum(axis=0, dtype=np.float64) if words else np.zeros(len(self.languages))
+            share = np.exp(total - total.max())
+            best = int(share.argmax())
+            out.append((self.languages[best], float(share[best] / share.sum())))
+        return out
 
 
 def train(labelled: DataFrame, sample_docs: int = 2_000, vocabulary: int = 100_000) -> LanguageModel:
@@ -146,15 +159,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
     return map_rows(docs.select("doc_id", "text"), "doc_id long, lang_pred string, score double",
-                    lambda key, text: (key, *held.value.predict(text)))
+                    lambda keys, texts: ((key, *found) for key, found in zip(keys, held.value.predict(texts))))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang`` set to the language found; documents in which none can be found are left out."""
     held = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("string")
-    def language(texts: pd.Series) -> pd.Series:
-        return pd.Series([held.value.predict(text)[0] for text in texts], dtype=object)
-
-    return docs.withColumn("lang", language("text")).where(F.col("lang") != UNDETERMINED)
+    return select_texts(docs, lambda texts: [None if lang == UNDETERMINED else lang for lang, _ in held.value.predict(texts)], "lang")

@@ -52,15 +52,17 @@ def mix(docs: DataFrame, weights: DataFrame, seed: int = 42, broadcast_sources:
     rate = F.col("weight") / F.lit(weight or 1.0) * F.lit(chars or 0) / F.col("chars")
     whole = F.when(rate > DRAWN_RATE, F.floor(rate) - DRAWN_RATE // 2).otherwise(0)
     rates = held.select("_source", whole.cast("int").alias("_whole"), _distribution(rate - whole).alias("_below"))
+    # drawn before the join, so that a text is hashed once and not for each step of the distribution
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11).cast("double") + 0.5) / float(1 << 53)
+    drawn = docs.withColumn("_draw", draw)
     same = F.col("source").eqNullSafe(F.col("_source"))
     if count <= broadcast_sources:
-        dealt = docs.join(F.broadcast(rates), same)
+        dealt = drawn.join(F.broadcast(rates), same)
     else:
-        salted = docs.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "text"), F.lit(SALTS)).cast("int"))
+        salted = drawn.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "text"), F.lit(SALTS)).cast("int"))
         dealt = salted.join(rates.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))),
                             same & (F.col("_salt") == F.col("_part")))
-    unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11).cast("double") + 0.5) / float(1 << 53)
-    copies = F.col("_whole") + F.size(F.filter("_below", lambda below: below < unit))
+    copies = F.col("_whole") + F.size(F.filter("_below", lambda below: below < F.col("_draw")))
     order = F.xxhash64(F.lit(seed + 1), "_row", "_copy")
     return (dealt.withColumn("_copies", copies).where("_copies > 0")
             .withColumn("_row", F.monotonically_increasing_id())

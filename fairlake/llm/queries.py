@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairlake.llm import decontamination, language, mixing, simhash, tokens
+from fairlake.llm import decontamination, embeddings, language, licenses, mixing, personal, simhash, tokens, toxicity
 from fairlake.llm.common import held_out
 from fairlake.sources.catalog import shared_dir
 
@@ -61,3 +61,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats passages of the benchmark."""
     return decontamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")).drop("spans", "items")
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vectors are nearly the same, whatever their labels."""
+    return embeddings.linked_vectors(_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from four fifths of the labels; the rest is held out."""
+    docs = _table(spark, data_dir, "documents")
+    apart = held_out(F.col("doc_id"), 5, 0)
+    index = toxicity.train(docs, _table(spark, data_dir, "labels").where(~apart))
+    return toxicity.score_documents(docs, index).select("doc_id", apart.alias("held_out"), "score", "predicted", "evidence")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return personal.find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which license notices each document holds."""
+    return licenses.find_notices(_table(spark, data_dir, "documents"))

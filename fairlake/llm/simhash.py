@@ -105,7 +105,7 @@ def _grouped(docs: DataFrame, words: int, max_bits: int, id_col: str = "doc_id",
     """``doc_id, text_hash, print, component_id, root`` per row; ``root`` is the group's smallest fingerprint."""
     prints = materialize(map_rows(
         docs.select(F.col(id_col).cast("long"), F.xxhash64(text_col), text_col), "doc_id long, text_hash long, print long",
-        lambda key, text_hash, text: (key, text_hash, fingerprint(text, words))))
+        lambda keys, hashes, texts: zip(keys, hashes, (fingerprint(t, words) for t in texts))))
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
     roots = connected_components(close_fingerprints(distinct, max_bits)).withColumnRenamed("node", "print")
     placed = distinct.join(roots, "print", "left").select("print", "first", F.coalesce("root", "print").alias("root"))

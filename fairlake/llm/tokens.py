@@ -26,50 +26,64 @@ _SHARD = "part int, seq int, n_tokens long, doc_ids array<long>, lengths array<l
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, so that each different word is encoded only once."""
+    """Encodes texts with a tokenizer that drops white space, so that each different word is encoded only once.
+
+    Runs of letters must be whole pieces for the tokenizer, as for all that split words from punctuation.
+    """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.plain = Tokenizer.from_str(tokenizer_json)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         size = self.tokenizer.get_vocab_size()
         self.bits = max(1, (size - 1).bit_length())
+        self.dtype = np.uint16 if self.bits <= 16 else np.uint32
         self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
+        self.lowers = self._ids(["A"]) == self._ids(["a"])
         self.words: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of new words. Words of letters end in exactly one closing id, so many are encoded as one text."""
-        encode = functools.partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
-        plain = [w for w in words if w.isalpha()]
+        plain = [w for w in words if w.isalpha() and "İ" not in w]
         if plain:
-            ids = np.array(encode([" ".join(plain)])[0].ids, np.uint32)
-            ends = (np.flatnonzero(self.closes[ids]) + 1).tolist()
+            ids = np.array(self.plain.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, self.dtype)
+            ends = (np.flatnonzero(self.closes[ids]) + 1) * ids.itemsize
             if len(ends) == len(plain):
-                data = ids.tobytes()
-                self.words.update((w, data[4 * a:4 * b]) for w, a, b in zip(plain, [0, *ends], ends))
+                data, ends = ids.tobytes(), ends.tolist()
+                self.words.update(zip(plain, map(data.__getitem__, map(slice, [0, *ends], ends))))
         rest = [w for w in words if w not in self.words]
-        self.words.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(rest, encode(rest)))
+        self.words.update(zip(rest, self._ids(rest)))
+
+    def _split(self, text: str | None) -> list[str]:
+        """Parts that can be encoded one by one, in lower case where the tokenizer ignores case."""
+        text = text or ""
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # they end a word for str.split() but not for tokenizers
+            return [text]
+        # a capital sigma's and a dotted capital i's lower case differ between libraries
+        return (text.lower() if self.lowers and "Σ" not in text and "İ" not in text else text).split()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers; null is empty."""
+        """The ids of each text, as the bytes of an array of ``dtype``; null is empty."""
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        split = []
-        for text in texts:
-            # these controls end a word for str.split() but not for tokenizers
-            odd = text and not text.isprintable() and any(c in text for c in "\x1c\x1d\x1e\x1f")
-            split.append([text] if odd else (text or "").split())
-        new = {w for words in split for w in words if w not in self.words}
+        split = list(map(self._split, texts))
+        new = set().union(*split).difference(self.words)
         tails = {}
         for word in new:
-            stem = word.rstrip(".,")
-            if stem != word and stem.isalpha():
-                tails[word] = stem, word[len(stem):]
-        need = {w for w in new if w not in tails} | {x for pair in tails.values() for x in pair}
-        self._learn([w for w in need if w not in self.words])
+            if word[-1] in ".,":
+                stem = word.rstrip(".,")
+                if stem.isalpha():
+                    tails[word] = stem, word[len(stem):]
+        need = new.difference(tails).union(*tails.values())
+        self._learn(list(need.difference(self.words)))
         self.words.update((w, self.words[a] + self.words[b]) for w, (a, b) in tails.items())
-        get = self.words.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 @functools.lru_cache(maxsize=1)
@@ -91,10 +105,9 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
     if in_order:
         rows = (rows.withColumn("row", F.monotonically_increasing_id()).repartitionByRange("doc_id", "row")
                 .sortWithinPartitions("doc_id", "row").select("doc_id", "text"))
-    end = np.array([end_id], np.uint32).tobytes()
-
     def shards(batches):
         encoder = _encoder(tokenizer.value)
+        end = np.array([end_id], encoder.dtype).tobytes()
         keys, ids, held, seq = [], [], 0, 0
         for batch in slices(batches):
             own, texts = (c.to_pylist() for c in batch.columns[1:])
@@ -102,22 +115,23 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
             for key, data in zip(own, encoder.encode(texts)):
                 keys.append(key)
                 ids.append(data + end)
-                held += len(ids[-1]) // 4
+                held += len(ids[-1]) // len(end)
                 if held >= SHARD_IDS:
-                    yield _shard(part, seq, keys, ids, encoder.bits)
+                    yield _shard(part, seq, keys, ids, encoder)
                     keys, ids, held, seq = [], [], 0, seq + 1
         if keys:
-            yield _shard(part, seq, keys, ids, encoder.bits)
+            yield _shard(part, seq, keys, ids, encoder)
 
     rows.select(F.spark_partition_id(), "doc_id", "text").mapInArrow(shards, _SHARD).write.option("compression", "zstd").parquet(path)
 
 
-def _shard(part: int, seq: int, keys: list, ids: list[bytes], bits: int) -> pa.RecordBatch:
-    matrix = WaveletMatrix.build(np.frombuffer(b"".join(ids), np.uint32), bits)
+def _shard(part: int, seq: int, keys: list, ids: list[bytes], encoder: WordEncoder) -> pa.RecordBatch:
+    sequence = np.frombuffer(b"".join(ids), encoder.dtype)
+    matrix = WaveletMatrix.build(sequence, encoder.bits)
     lists = pa.list_(pa.binary())
     return pa.RecordBatch.from_arrays(
         [pa.array([part], pa.int32()), pa.array([seq], pa.int32()), pa.array([matrix.n], pa.int64()),
-         pa.array([keys], pa.list_(pa.int64())), pa.array([[len(x) // 4 for x in ids]], pa.list_(pa.int64())),
+         pa.array([keys], pa.list_(pa.int64())), pa.array([[len(x) // sequence.itemsize for x in ids]], pa.list_(pa.int64())),
          pa.array([[p.tobytes() for p in matrix.planes]], lists), pa.array([[r.tobytes() for r in matrix.ranks]], lists)],
         names=["part", "seq", "n_tokens", "doc_ids", "lengths", "planes", "ranks"])
 
