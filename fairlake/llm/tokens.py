@@ -1,7 +1,7 @@
 """Token ids of documents in shard files that can be searched without being unpacked.
 
 Documents are encoded in order, each followed by an end id, and cut into shards at document ends. A shard is one row
-of a Parquet file: the ids as a wavelet matrix, and the documents' ids and lengths. Spark's writer commits the
+of a Parquet file: the ids as a wavelet matrix, the documents' ids and lengths, and how many ids its task wrote before. Spark's writer commits the
 files, so a task that is run again leaves no half-written or repeated shard.
 """
 
@@ -12,7 +12,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlake.llm.common import slices
@@ -21,8 +21,8 @@ from fairlake.llm.wavelet import WaveletMatrix
 #: Ids after which a shard is closed at the next document end.
 SHARD_IDS = 1 << 20
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
-_SHARD = "part int, seq int, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>, ranks array<binary>"
+REMEMBERED = 900_000
+_SHARD = "part int, before long, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>, ranks array<binary>"
 
 
 class WordEncoder:
@@ -108,7 +108,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
     def shards(batches):
         encoder = _encoder(tokenizer.value)
         end = np.array([end_id], encoder.dtype).tobytes()
-        keys, ids, held, seq = [], [], 0, 0
+        keys, ids, held, before = [], [], 0, 0
         for batch in slices(batches):
             own, texts = (c.to_pylist() for c in batch.columns[1:])
             part = batch.column(0)[0].as_py()
@@ -117,23 +117,23 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
                 ids.append(data + end)
                 held += len(ids[-1]) // len(end)
                 if held >= SHARD_IDS:
-                    yield _shard(part, seq, keys, ids, encoder)
-                    keys, ids, held, seq = [], [], 0, seq + 1
+                    yield _shard(part, before, keys, ids, encoder)
+                    keys, ids, held, before = [], [], 0, before + held
         if keys:
-            yield _shard(part, seq, keys, ids, encoder)
+            yield _shard(part, before, keys, ids, encoder)
 
     rows.select(F.spark_partition_id(), "doc_id", "text").mapInArrow(shards, _SHARD).write.option("compression", "zstd").parquet(path)
 
 
-def _shard(part: int, seq: int, keys: list, ids: list[bytes], encoder: WordEncoder) -> pa.RecordBatch:
+def _shard(part: int, before: int, keys: list, ids: list[bytes], encoder: WordEncoder) -> pa.RecordBatch:
     sequence = np.frombuffer(b"".join(ids), encoder.dtype)
     matrix = WaveletMatrix.build(sequence, encoder.bits)
     lists = pa.list_(pa.binary())
     return pa.RecordBatch.from_arrays(
-        [pa.array([part], pa.int32()), pa.array([seq], pa.int32()), pa.array([matrix.n], pa.int64()),
+        [pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([matrix.n], pa.int64()),
          pa.array([keys], pa.list_(pa.int64())), pa.array([[len(x) // sequence.itemsize for x in ids]], pa.list_(pa.int64())),
          pa.array([[p.tobytes() for p in matrix.planes]], lists), pa.array([[r.tobytes() for r in matrix.ranks]], lists)],
-        names=["part", "seq", "n_tokens", "doc_ids", "lengths", "planes", "ranks"])
+        names=["part", "before", "n_tokens", "doc_ids", "lengths", "planes", "ranks"])
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
@@ -141,14 +141,12 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     shards = spark.read.schema(_SHARD).parquet(path)
     # one total for each task that wrote the folder
     totals = shards.groupBy("part").agg(F.sum("n_tokens")).orderBy("part").collect()
-    before, sums = 0, []
+    earlier, starts = 0, []
     for part, n in totals:
-        sums.append((part, before))
-        before += n
-    offsets = F.broadcast(spark.createDataFrame(sums, "part int, before long"))
-    running = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("seq")) - F.col("n_tokens")
-    starts = shards.select("part", "seq", "n_tokens").join(offsets, "part").select("part", "seq", (F.col("before") + running).alias("start"))
-    return shards.join(starts, ["part", "seq"])
+        starts.append((part, earlier))
+        earlier += n
+    offsets = F.broadcast(spark.createDataFrame(starts, "part int, earlier long"))
+    return shards.join(offsets, "part").withColumn("start", F.col("earlier") + F.col("before"))
 
 
 def document_index(spark: SparkSession, path: str) -> DataFrame:
