@@ -103,7 +103,7 @@ def train(docs: DataFrame, labels: DataFrame, examples: int = 3_000, vocabulary:
     keep = F.lit(False)
     for label, size in sizes.items():
         keep = keep | ((F.col("toxic") == label) & (draw < min(1.0, examples / size)))
-    chosen = materialize(docs.select("doc_id", "text").join(marked.where(keep), "doc_id").dropDuplicates(["doc_id"]))
+    chosen = materialize(docs.select("doc_id", "text").join(F.broadcast(marked.where(keep)), "doc_id").dropDuplicates(["doc_id"]))
     totals = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
 
     def words(batches):
