@@ -16,39 +16,25 @@ from pyspark.sql import functions as F
 
 from fairlake.functions.labels import exact_flag
 
-# Largest code book turned into literal maps; beyond it the code book is joined.
-MAX_LITERAL_ENTRIES = 50_000
-
 
 def encode_categories(df: DataFrame, code_books: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each column by the code of its exact value; unknown values and NULL become NULL."""
-    wanted = code_books.where(F.col("column_name").isin(list(columns))).select("column_name", "raw_value", "code")
-    entries = wanted.limit(MAX_LITERAL_ENTRIES + 1).collect()
-    if len(entries) <= MAX_LITERAL_ENTRIES:
-        books: dict[str, list[tuple[str, int]]] = {c: [] for c in columns}
-        for row in entries:
-            books[row["column_name"]].append((row["raw_value"], row["code"]))
-        mapped = {}
-        for c in columns:
-            pairs = books[c]
-            if pairs:
-                book = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v).cast("long")) for k, v in pairs))
-                mapped[c] = F.try_element_at(book, F.col(c))
-            else:
-                mapped[c] = F.lit(None).cast("long")
-        return df.withColumns(mapped)
-    return _encode_by_join(df, wanted, columns)
+    """Replace each column by the code of its exact value; unknown values and NULL become NULL.
 
-
-def _encode_by_join(df: DataFrame, code_books: DataFrame, columns: Sequence[str]) -> DataFrame:
-    out = df
+    A code book is a short, fixed list of categories; it becomes part of the query.
+    """
+    wanted = code_books.where(F.col("column_name").isin(list(columns))).select("column_name", "raw_value", "code")
+    books: dict[str, list[tuple[str, int]]] = {c: [] for c in columns}
+    for row in wanted.collect():
+        books[row["column_name"]].append((row["raw_value"], row["code"]))
+    mapped = {}
     for c in columns:
-        book = code_books.where(F.col("column_name") == c).select(
-            F.col("raw_value").alias(f"__key_{c}"), F.col("code").alias(f"__code_{c}")
-        )
-        out = out.join(book, out[c] == book[f"__key_{c}"], "left").withColumn(c, F.col(f"__code_{c}"))
-        out = out.drop(f"__key_{c}", f"__code_{c}")
-    return out.select(*df.columns)
+        pairs = books[c]
+        if pairs:
+            book = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v).cast("long")) for k, v in pairs))
+            mapped[c] = F.try_element_at(book, F.col(c))
+        else:
+            mapped[c] = F.lit(None).cast("long")
+    return df.withColumns(mapped)
 
 
 def encode_binary(df: DataFrame, column: str, positive: str) -> DataFrame:

@@ -178,10 +178,11 @@ def oversample(df: DataFrame, cells: Sequence[str], key: str, seed=42, copy: str
     cell's rows, chosen by draw, once more. ``copy`` numbers a row's appearances from 1."""
     cells = list(cells)
     sizes = df.groupBy(*cells).agg(F.count(F.lit(1)).alias("__s"))
-    largest = sizes.agg(F.max("__s")).first()[0] or 0
+    largest, n_cells = sizes.agg(F.max("__s"), F.count("*")).first()
+    largest = largest or 0
     plan = sizes.select(*cells, "__s", (F.lit(largest) / F.col("__s")).cast("long").alias("__whole"),
                         F.pmod(F.lit(largest), F.col("__s")).alias("quota"))
-    chosen = select_lowest(df, cells, plan.select(*cells, "quota"), key, f"oversample-{seed}", "__extra")
-    counted = small_join(chosen, plan.select(*cells, "__whole"), cells, "left")
+    chosen = select_lowest(df, cells, plan.select(*cells, "quota"), key, f"oversample-{seed}", "__extra", n_cells)
+    counted = small_join(chosen, plan.select(*cells, "__whole"), cells, "left", n_cells)
     copies = F.col("__whole") + F.col("__extra").cast("long")
     return counted.select(F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias(copy), *df.columns)

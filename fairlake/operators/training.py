@@ -8,8 +8,10 @@ to MLlib parameters by :func:`forest_params`.
 
 from __future__ import annotations
 
+import functools
 import json
 import math
+import operator
 import random
 import time
 import uuid
@@ -21,7 +23,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,22 +158,32 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("row_id",)
                       vector_to_array("probability")[1].alias("probability"))
 
 
+def score_all(model: PipelineModel, df: DataFrame, features: Sequence[str], keep: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Like :func:`score`, but rows with a NULL feature stay, with a NULL prediction and probability."""
+    gap = functools.reduce(operator.or_, (F.col(c).isNull() for c in features))
+    unscored = df.where(gap).select(*keep, F.lit(None).cast("long").alias("prediction"), F.lit(None).cast("double").alias("probability"))
+    return score(model, df.where(~gap), keep).unionByName(unscored)
+
+
 def fold_accuracy(model: PipelineModel, held_out: DataFrame, label: str) -> tuple[int, float | None]:
-    """Rows and unweighted accuracy of a model on held-out rows."""
-    r = model.transform(held_out).agg(
-        F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col(label)).cast("double")).alias("acc")).first()
-    return int(r["n"]), r["acc"]
+    """Rows and unweighted accuracy of a model on held-out rows; a row that cannot be scored is not right."""
+    n = held_out.count()
+    right = model.transform(held_out).where(F.col("prediction") == F.col(label)).count()
+    return n, right / n if n else None
 
 
 def cross_validate(rows: DataFrame, features: Sequence[str], label: str, settings: ForestSettings, fold: str = "fold",
                    weight: str | None = "weight", k: int = 5, seed: int = 42,
-                   parallel_folds: int = 1) -> list[tuple[int, int, float]]:
+                   parallel_folds: int = 1, fit_on: Column | None = None) -> list[tuple[int, int, float]]:
     """Fit on k−1 folds and score the remaining one, for each fold: ``[(fold, rows, accuracy)]``.
 
-    With ``parallel_folds`` above 1 the folds are fitted as concurrent Spark jobs.
+    With ``parallel_folds`` above 1 the folds are fitted as concurrent Spark jobs. ``fit_on`` restricts the rows that
+    the models are fitted on; whole folds are scored in any case.
     """
+    fitted = rows if fit_on is None else rows.where(fit_on)
+
     def one(f: int) -> tuple[int, int, float]:
-        model = fit_forest(rows.where(F.col(fold) != f), features, label, settings, weight, seed)
+        model = fit_forest(fitted.where(F.col(fold) != f), features, label, settings, weight, seed)
         n, acc = fold_accuracy(model, rows.where(F.col(fold) == f), label)
         return f, n, acc
 
@@ -194,14 +206,14 @@ class Trial:
 
 def search(rows: DataFrame, features: Sequence[str], label: str, settings: Sequence[ForestSettings],
            fold: str = "fold", weight: str | None = "weight", k: int = 5, seed: int = 42,
-           parallelism: int = 4, parallel_folds: int = 1) -> list[Trial]:
+           parallelism: int = 4, parallel_folds: int = 1, fit_on: Column | None = None) -> list[Trial]:
     """Score every setting by k-fold accuracy. Trials (and, with ``parallel_folds``, the folds of a trial) run
     concurrently as separate Spark jobs; a trial that raises is recorded as FAILED with no score."""
 
     def run(i: int, s: ForestSettings) -> Trial:
         start = time.time()
         try:
-            folds = cross_validate(rows, features, label, s, fold, weight, k, seed, parallel_folds)
+            folds = cross_validate(rows, features, label, s, fold, weight, k, seed, parallel_folds, fit_on)
             accs = [a for _, _, a in folds]
             score_ = sum(accs) / len(accs)
             return Trial(i, s, score_, "FINISHED", start, time.time())

@@ -137,18 +137,36 @@ def census_bronze(spark: SparkSession, data_dir: str, columns=None) -> DataFrame
     return bronze_rows(read_features(spark, data_dir), read_labels(spark, data_dir), columns)
 
 
-def census_silver(spark: SparkSession, data_dir: str, variant: str = "full") -> DataFrame:
-    """Silver rows from the deliveries. The columns silver drops are never read: they enter the steps as typed
-    NULL placeholders, so the drop step still checks its names while the scan skips them."""
-    types = dict((n, t) for n, t in FEATURE_COLUMNS)
-    kept = [c for c in FEATURE_NAMES if c not in SILVER_DROPPED]
-    bronze = census_bronze(spark, data_dir, kept).withColumns(
-        {c: F.lit(None).cast(types[c]) for c in SILVER_DROPPED})
-    return silver_rows(biased_rows(bronze) if variant == "biased" else bronze)
+# Columns that a cleaning rule reads besides the one it fills.
+CLEANED_WITH = {"workclass": ["occupation"], "occupation": ["workclass"], "native_country": ["race"]}
+
 
+def census_silver(spark: SparkSession, data_dir: str, variant: str = "full", columns=None) -> DataFrame:
+    """Silver rows from the deliveries; ``columns`` names the ones a report needs (all by default).
 
-def census_gold(spark: SparkSession, data_dir: str, variant: str = "full") -> DataFrame:
-    return gold_rows(census_silver(spark, data_dir, variant), read_code_books(spark, data_dir))
+    Feature columns that neither the result nor a cleaning rule behind it needs are never read: they enter the steps
+    as typed NULL placeholders, so the steps still check their names while the scan skips them.
+    """
+    types = dict((n, t) for n, t in FEATURE_COLUMNS)
+    kept = {c for c in FEATURE_NAMES if c not in SILVER_DROPPED and (columns is None or c in columns)}
+    kept |= {other for c in kept for other in CLEANED_WITH.get(c, [])}
+    if variant == "biased":
+        kept |= set(BIASED_OUT) & set(FEATURE_NAMES)
+    bronze = census_bronze(spark, data_dir, sorted(kept)).withColumns(
+        {c: F.lit(None).cast(types[c]) for c in FEATURE_NAMES if c not in kept})
+    silver = silver_rows(biased_rows(bronze) if variant == "biased" else bronze)
+    return silver if columns is None else silver.select(*columns)
+
+
+def census_gold(spark: SparkSession, data_dir: str, variant: str = "full", columns=None) -> DataFrame:
+    """Gold rows from the deliveries; ``columns`` names the ones a report needs (all by default)."""
+    silver = census_silver(spark, data_dir, variant, columns)
+    if columns is None:
+        return gold_rows(silver, read_code_books(spark, data_dir))
+    books = read_code_books(spark, data_dir)
+    coded = [c for c in CODED_COLUMNS if c in columns]
+    gold = encode_categories(silver, books, coded) if coded else silver
+    return encode_binary(gold, "sex", "Male") if "sex" in columns else gold
 
 
 # --- jobs that write the layer tables --------------------------------------------------------------------------

@@ -18,6 +18,7 @@ import datetime as dt
 import math
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,11 @@ from fairlake.sources.deliveries import TRIAL_SCHEMA, read_code_books, read_tria
 LABEL = "income"
 TRIALS = 20
 VARIANTS = ("unbiased", "biased", "rebalanced")
-# Rows per training partition; a search runs several fits at once, so partitions are kept coarse.
-ROWS_PER_PARTITION = 50_000
+# Rows per training partition. The layout depends on the rows alone, so any cluster fits the same model.
+ROWS_PER_PARTITION = 25_000
+# Labelled rows that each cross-validation fit of a search learns from, drawn by label; whole folds are scored and the
+# best setting is refitted on all training rows.
+SEARCH_ROWS = 3_000
 # Concurrent trials of a search.
 PARALLELISM = 8
 EXPERIMENT_PREFIX = "/experiments/census/"
@@ -74,24 +78,20 @@ def gold_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stratified_folds(split, LABEL, "row_id", FOLDS, SEED)
 
 
-def materialize(df: DataFrame, concurrent: bool = False) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint and keep the rows in memory for repeated fits.
 
-    A single fit spreads over at least the default parallelism; a search, which runs several fits at once,
-    keeps partitions coarse (about :data:`ROWS_PER_PARTITION` rows each) so its concurrent fits share the cores.
+    Rows are dealt by ``row_id`` and sorted, so that a forest's random draws meet the same rows in the same order
+    whatever the cluster and however the input was stored.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = df.count()
-    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    if not concurrent:
-        parts = max(parts, spark.sparkContext.defaultParallelism)
-    return df.repartition(parts).checkpoint(eager=True).persist()
+    shared_dir(df.sparkSession)
+    parts = max(1, math.ceil(df.count() / ROWS_PER_PARTITION))
+    return df.repartition(parts, "row_id").sortWithinPartitions("row_id", *sorted(set(df.columns) - {"row_id"})).checkpoint(eager=True).persist()
 
 
 def variant_train_rows(split_rows: DataFrame, variant: str) -> DataFrame:
     """Training rows of a variant, with balanced class weights computed on those rows."""
-    train = split_rows.where((F.col("split") == "train") & _no_null_features())
+    train = split_rows.where(F.col("split") == "train")
     if variant == "biased":
         train = train.where("in_biased")
     elif variant == "rebalanced":
@@ -103,8 +103,8 @@ def variant_train_rows(split_rows: DataFrame, variant: str) -> DataFrame:
 
 
 def test_rows(split_rows: DataFrame) -> DataFrame:
-    """Held-out rows that a model can score (no NULL feature)."""
-    return split_rows.where((F.col("split") == "test") & _no_null_features())
+    """All held-out rows."""
+    return split_rows.where(F.col("split") == "test")
 
 
 def train_and_save(spark: SparkSession, train: DataFrame, settings: T.ForestSettings, name: str,
@@ -178,19 +178,34 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- searches --------------------------------------------------------------------------------------------------
 
 def tune_variant(spark: SparkSession, rows: DataFrame, variant: str, n_trials: int = TRIALS, seed: int = SEED,
-                 parallelism: int = PARALLELISM) -> tuple:
+                 parallelism: int = PARALLELISM, search_rows: int = SEARCH_ROWS) -> tuple:
     """Seeded random search for one variant by 5-fold accuracy; refit and save the best.
 
+    The fits of the search learn from about ``search_rows`` rows, drawn exactly and by label.
+
     Returns ``(trials, best, model, path)``.
     """
-    train = materialize(variant_train_rows(rows, variant), concurrent=True)
+    train = materialize(variant_train_rows(rows, variant))
+    sizes = {r[LABEL]: r["count"] for r in train.groupBy(LABEL).count().collect()}
+    share = min(1.0, search_rows / max(1, sum(sizes.values())))
+    quotas = spark.createDataFrame([(k, math.ceil(n * share)) for k, n in sizes.items()], f"{LABEL} long, quota long")
+    drawn = materialize(S.select_lowest(train, [LABEL], quotas, "row_id", f"search-{seed}", "in_search", len(sizes)))
     settings = T.draw_settings(n_trials, seed)
-    trials = T.search(train, GOLD_FEATURES, LABEL, settings, "fold", "weight", FOLDS, seed, parallelism)
+    trials = T.search(drawn, GOLD_FEATURES, LABEL, settings, "fold", "weight", FOLDS, seed, parallelism,
+                      fit_on=F.col("in_search"))
     best = T.best_trial(trials)
     model, path = train_and_save(spark, train, best.settings, f"{variant}-best")
+    drawn.unpersist()
+    train.unpersist()
     return trials, best, model, path
 
 
+def tune_variants(spark: SparkSession, rows: DataFrame, variants: Sequence[str], n_trials: int = TRIALS) -> list[tuple]:
+    """``(variant, result)`` of :func:`tune_variant` for each variant, searched side by side."""
+    with ThreadPoolExecutor(max_workers=len(variants)) as pool:
+        return list(zip(variants, pool.map(lambda v: tune_variant(spark, rows, v, n_trials), variants)))
+
+
 def _trial_rows(variant: str, trials: Sequence[T.Trial], best: T.Trial) -> list[tuple]:
     return [(variant, t.trial, t.settings.n_estimators, t.settings.max_depth, t.settings.max_features,
              t.settings.bootstrap, t.settings.criterion, t.settings.min_samples_split, t.settings.min_samples_leaf,
@@ -203,19 +218,19 @@ TUNE_SCHEMA = ("variant string, trial long, n_estimators long, max_depth long, m
 
 
 def tune_forest_experiment(spark: SparkSession, data_dir: str, catalog: LayerCatalog | None = None,
-                           variants: Sequence[str] = ("unbiased", "biased")) -> DataFrame:
+                           variants: Sequence[str] = ("unbiased", "biased"), n_trials: int = TRIALS) -> DataFrame:
     """Search forest settings for each variant, log every trial, refit the best and save it."""
     cat = catalog or LayerCatalog(spark)
     rows = materialize(gold_with_split(spark, data_dir))
     out = []
-    for variant in variants:
-        trials, best, _, _ = tune_variant(spark, rows, variant)
+    for variant, (trials, best, _, _) in tune_variants(spark, rows, variants, n_trials):
         append_trials(spark, cat, data_dir, variant, uuid.uuid4().hex, trials)
         out += _trial_rows(variant, trials, best)
     return spark.createDataFrame(out, TUNE_SCHEMA)
 
 
-def bias_experiment(spark: SparkSession, data_dir: str, catalog: LayerCatalog | None = None) -> DataFrame:
+def bias_experiment(spark: SparkSession, data_dir: str, catalog: LayerCatalog | None = None,
+                    n_trials: int = TRIALS) -> DataFrame:
     """Tune and refit unbiased, biased and rebalanced forests on one split; compare them on the same test rows.
 
     Each refitted model is saved, loaded back by the path training returned, and used to score the test rows.
@@ -224,17 +239,16 @@ def bias_experiment(spark: SparkSession, data_dir: str, catalog: LayerCatalog |
     rows = materialize(gold_with_split(spark, data_dir))
     test = test_rows(rows)
     results = None
-    for variant in VARIANTS:
-        trials, _, _, path = tune_variant(spark, rows, variant)
+    for variant, (trials, _, _, path) in tune_variants(spark, rows, VARIANTS, n_trials):
         append_trials(spark, cat, data_dir, variant, uuid.uuid4().hex, trials)
-        scored = T.score(T.load_model(path), test, ["row_id", "sex", LABEL])
+        scored = T.score_all(T.load_model(path), test, GOLD_FEATURES, ["row_id", "sex", LABEL])
         part = cohort_accuracy(scored).withColumn("variant", F.lit(variant))
         results = part if results is None else results.unionByName(part)
     return results.select("variant", "cohort", "rows", "accuracy")
 
 
 def cohort_accuracy(scored: DataFrame) -> DataFrame:
-    """Rows and accuracy on high-income women, high-income men and all scored rows."""
+    """Rows and accuracy on high-income women, high-income men and all rows; a row without a prediction is not right."""
     y, p, sex = F.col(LABEL), F.col("prediction"), F.col("sex")
     cohorts = {"female_high": (y == 1) & (sex == 0), "male_high": (y == 1) & (sex == 1), "all": F.lit(True)}
     aggs = []
@@ -251,14 +265,14 @@ def group_weighted_forest(spark: SparkSession, data_dir: str,
                           settings: T.ForestSettings = T.ForestSettings()) -> DataFrame:
     """On undersampled train rows, compare class-balanced weights with (sex, label)-balanced weights."""
     rows = materialize(gold_with_split(spark, data_dir))
-    train = rows.where((F.col("split") == "train") & _no_null_features())
-    train = materialize(S.undersample(train, high_income_women(), KEEP_FRACTION, "row_id", SEED))
+    kept = S.undersample(rows, high_income_women(), KEEP_FRACTION, "row_id", SEED)
+    train = materialize(kept.where(F.col("split") == "train"))
     test = test_rows(rows)
     out = None
     for name, cells, bound in (("class_weighted", [LABEL], 2), ("group_weighted", ["sex", LABEL], 4)):
         weighted = S.with_weights(train, cells, "weight", bound)
         model = T.fit_forest(weighted, GOLD_FEATURES, LABEL, settings, "weight", SEED)
-        part = cohort_accuracy(T.score(model, test, ["row_id", "sex", LABEL])).withColumn("weighting", F.lit(name))
+        part = cohort_accuracy(T.score_all(model, test, GOLD_FEATURES, ["row_id", "sex", LABEL])).withColumn("weighting", F.lit(name))
         out = part if out is None else out.unionByName(part)
     return out.select("weighting", "cohort", "rows", F.col("accuracy").alias("recall_or_accuracy"))
 

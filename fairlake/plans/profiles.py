@@ -144,7 +144,7 @@ def imbalance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positive_rate_by_sex_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-income share in each (sex, race) cell of silver, and the cell's share of all rows."""
-    cells = census_silver(spark, data_dir).groupBy("sex", "race").agg(
+    cells = census_silver(spark, data_dir, columns=["sex", "race", "income"]).groupBy("sex", "race").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("income") == 1).alias("positives"))
     return cells.select("sex", "race", "rows", "positives",
                         (F.col("positives") / F.col("rows")).alias("rate"), _share_of_total("rows").alias("share"))
@@ -152,7 +152,7 @@ def positive_rate_by_sex_race(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_band_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-income rate by sex and ten-year age band (17 is band 10; NULL age is its own band)."""
-    silver = census_silver(spark, data_dir).withColumn(
+    silver = census_silver(spark, data_dir, columns=["sex", "age", "income"]).withColumn(
         "band", (F.floor(F.col("age") / 10) * 10).cast("long"))
     return silver.groupBy("sex", "band").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("income") == 1).alias("positives")
@@ -258,7 +258,7 @@ def high_income_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_age_quantiles_by_sex(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Age quartiles and median weekly hours per sex, each within 1/accuracy of the exact rank."""
-    silver = census_silver(spark, data_dir)
+    silver = census_silver(spark, data_dir, columns=["sex", "age", "hours_per_week"])
     q = F.percentile_approx("age", [0.25, 0.5, 0.75], accuracy)
     return silver.groupBy("sex").agg(
         F.count("age").alias("n"),

@@ -19,11 +19,11 @@ FOLDS = 5
 KEEP_FRACTION = 0.25
 
 
-def materialized_gold(spark: SparkSession, data_dir: str, variant: str = "full") -> DataFrame:
+def materialized_gold(spark: SparkSession, data_dir: str, variant: str = "full", columns=None) -> DataFrame:
     """Gold rows cut from their lineage (reliable checkpoint in the shared folder): the sampling jobs read
     their input in several passes, and this keeps each pass from redoing the deduplication shuffle."""
     shared_dir(spark)
-    return census_gold(spark, data_dir, variant).checkpoint(eager=True)
+    return census_gold(spark, data_dir, variant, columns).checkpoint(eager=True)
 
 
 def high_income_women() -> F.Column:
@@ -37,23 +37,23 @@ def holdout_split(gold: DataFrame, seed=SEED) -> DataFrame:
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split full gold once into 80% train and 20% test rows, keeping label proportions, repeatably."""
-    return holdout_split(materialized_gold(spark, data_dir)).select("row_id", "income", "split")
+    return holdout_split(materialized_gold(spark, data_dir, columns=["row_id", "income"])).select("row_id", "income", "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five label-stratified folds over the gold rows, repeatably."""
-    return S.stratified_folds(materialized_gold(spark, data_dir), "income", "row_id", FOLDS, SEED).select(
+    return S.stratified_folds(materialized_gold(spark, data_dir, columns=["row_id", "income"]), "income", "row_id", FOLDS, SEED).select(
         "row_id", "income", "fold")
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced label weights n / (K × rows of the label) over gold."""
-    return S.balanced_weights(census_gold(spark, data_dir), ["income"]).select("income", "rows", "weight")
+    return S.balanced_weights(census_gold(spark, data_dir, columns=["income"]), ["income"]).select("income", "rows", "weight")
 
 
 def sex_label_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced weights over the occurring (sex, label) cells of the biased gold table."""
-    return S.balanced_weights(census_gold(spark, data_dir, "biased"), ["sex", "income"]).select(
+    return S.balanced_weights(census_gold(spark, data_dir, "biased", ["sex", "income"]), ["sex", "income"]).select(
         "sex", "income", "rows", "weight")
 
 

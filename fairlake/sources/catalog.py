@@ -20,8 +20,8 @@ LAKE_ROOT_CONF = "spark.fairlake.lake.root"
 def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for lineage cuts and intermediate tables.
 
-    Uses the session's ``spark.checkpoint.dir``; only when the session names none (local tests) does it fall
-    back to a folder under the warehouse.
+    Uses the session's ``spark.checkpoint.dir``; only when the session names none and runs on one machine does it
+    fall back to a folder under the warehouse.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -30,6 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
@@ -76,6 +78,24 @@ class LayerCatalog:
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{table}")
 
+    def recover(self, layer: str, table: str) -> bool:
+        """Whether the table exists, after entering its newest complete version if this session doesn't know it.
+
+        A session without a lasting catalog forgets its tables when it ends; their files stay in the lake folder.
+        """
+        if self.exists(layer, table):
+            return True
+        ns = self.namespace(layer)
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        pattern = hadoop.Path(f"{self.root}/{ns}.db/{table}/v*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        versions = sorted(f.getPath().getParent().toString() for f in found or [])
+        if not versions:
+            return False
+        self.create_layers([layer])
+        self.spark.sql(f"CREATE TABLE {self.qualified(layer, table)} USING parquet LOCATION '{versions[-1]}'")
+        return True
+
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, table))
 

@@ -29,11 +29,11 @@ STATE_COLUMNS = ["row_id", *FEATURE_NAMES, "received_at", "has_features", "incom
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, schema, max_files_per_trigger: int | None = None):
-    """A file stream over ``<name>*.parquet`` files arriving in ``source_dir``, read with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A file stream over what arrives in ``source_dir`` as ``<name>*.parquet``, single files or folders of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{name}*.parquet")
 
 
 def delivery_lines(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -85,6 +85,16 @@ def checkpoint_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def start_or_resume(cat: LayerCatalog, layer: str, table: str, empty: DataFrame, checkpoint: str | None) -> None:
+    """Start a stream's table empty, or find the one that a stopped stream left; without it a resumed stream would
+    skip the files already read and lose their rows."""
+    cat.create_layers([layer])
+    if checkpoint is None:
+        cat.write(empty, layer, table)
+    elif not cat.recover(layer, table):
+        raise ValueError(f"no table {layer}.{table} belongs to the checkpoint {checkpoint}")
+
+
 def upsert_bronze_from_stream(spark: SparkSession, data_dir: str, catalog: LayerCatalog | None = None,
                               checkpoint: str | None = None, max_files_per_trigger: int | None = None,
                               on_batch=None) -> DataFrame:
@@ -97,9 +107,7 @@ def upsert_bronze_from_stream(spark: SparkSession, data_dir: str, catalog: Layer
     after the last batch.
     """
     cat = catalog or LayerCatalog(spark)
-    cat.create_layers(["bronze"])
-    if checkpoint is None or not cat.exists("bronze", STATE_TABLE):
-        cat.write(empty_state(spark), "bronze", STATE_TABLE)
+    start_or_resume(cat, "bronze", STATE_TABLE, empty_state(spark), checkpoint)
     lines = delivery_lines(stream_table(spark, data_dir, "census_features", FEATURE_SCHEMA, max_files_per_trigger),
                            stream_table(spark, data_dir, "census_labels", LABEL_SCHEMA, max_files_per_trigger))
 
@@ -146,7 +154,6 @@ def stream_sex_income_counts(spark: SparkSession, data_dir: str, catalog: LayerC
             "sex", "income").agg(F.sum("total").cast("long").alias("total")).where(F.col("total") != 0)
         cat.write(merged.withColumn("through_batch", F.lit(batch_id).cast("long")), "bronze", COUNTS_TABLE)
 
-    if checkpoint is None or not cat.exists("bronze", COUNTS_TABLE):
-        cat.write(spark.createDataFrame([], COUNTS_SCHEMA), "bronze", COUNTS_TABLE)
+    start_or_resume(cat, "bronze", COUNTS_TABLE, spark.createDataFrame([], COUNTS_SCHEMA), checkpoint)
     upsert_bronze_from_stream(spark, data_dir, cat, checkpoint, max_files_per_trigger, update_counts)
     return cat.table("bronze", COUNTS_TABLE).select("sex", "income", "total")

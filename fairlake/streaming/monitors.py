@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from fairlake.operators.deliveries import lag_microseconds, wave_date
 from fairlake.sources.catalog import LayerCatalog
 from fairlake.sources.deliveries import FEATURE_SCHEMA, LABEL_SCHEMA, SCORED_SCHEMA
-from fairlake.streaming.bronze import checkpoint_location, stream_table
+from fairlake.streaming.bronze import checkpoint_location, start_or_resume, stream_table
 
 
 def _run_to_table(spark: SparkSession, agg: DataFrame, cat: LayerCatalog, layer: str, table: str,
                   checkpoint: str | None, name: str, empty_schema: str) -> DataFrame:
     """Run a complete-mode aggregation over all available input, keeping its latest snapshot in a table."""
-    cat.create_layers([layer])
-    if checkpoint is None or not cat.exists(layer, table):
-        cat.write(spark.createDataFrame([], empty_schema), layer, table)
+    start_or_resume(cat, layer, table, spark.createDataFrame([], empty_schema), checkpoint)
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:
         cat.write(batch, layer, table)

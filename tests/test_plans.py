@@ -29,3 +29,11 @@ def test_silver_and_gold_add_no_shuffle(spark, sf001):
     bronze = census.census_bronze(spark, sf001).checkpoint()
     gold = census.gold_rows(census.silver_rows(bronze), read_code_books(spark, sf001))
     assert "Exchange" not in _plan(gold)
+
+
+def test_reports_read_only_the_columns_they_use(spark, sf0001):
+    for job, unused in ((sampling.balanced_class_weights, ["sex", "race", "remarks"]), (sampling.sex_label_weights, ["race", "age"]),
+                        (profiles.positive_rate_by_sex_race, ["age", "workclass"]), (profiles.age_band_positive_rate, ["race", "education"])):
+        read = _plan(job(spark, sf0001))
+        schemas = [part.split("\n")[0] for part in read.split("ReadSchema: ")[1:]]
+        assert schemas and not any(f"{c}:" in s for c in unused for s in schemas), job.__name__

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from fairlake.plans import census, profiles
 from fairlake.sources.catalog import LayerCatalog
 from fairlake.streaming import bronze, incremental, monitors
@@ -65,3 +67,46 @@ def test_incremental_refresh_matches_full_rebuild(spark, sf001):
     assert_same_rows(cat.table("silver", census.BIASED_TABLE), duck(sf001), census.SILVER_BIASED_ROWS_SQL)
     again = incremental.incremental_layer_refresh(spark, sf001, cat)
     assert sorted(again.collect()) == sorted(final.collect())
+
+
+def _as_folders(spark, src, names=("census_features", "census_labels")):
+    """The deliveries stored as folders of part files, as large tables are."""
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in names:
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).repartition(3).write.parquet(f"{landing}/{name}.parquet")
+    return landing
+
+
+def test_streams_read_folder_tables(spark, sf0001):
+    landing = _as_folders(spark, sf0001)
+    out = bronze.upsert_bronze_from_stream(spark, landing, _catalog(spark, "f1"))
+    assert_same_rows(out, duck(sf0001), census.BRONZE_ROWS_SQL)
+    assert_same_rows(monitors.stream_wave_arrivals(spark, landing, _catalog(spark, "f2")), duck(sf0001), monitors.STREAM_WAVE_ARRIVALS_SQL)
+
+
+def _forget_tables(spark, cat, layer="bronze"):
+    """What the end of a session does to a catalog that lives in memory; the files stay."""
+    for t in spark.catalog.listTables(cat.namespace(layer)):
+        if not t.isTemporary:
+            spark.sql(f"DROP TABLE {cat.namespace(layer)}.{t.name}")
+
+
+@pytest.mark.parametrize("job, sql", [(bronze.upsert_bronze_from_stream, census.BRONZE_ROWS_SQL),
+                                      (bronze.stream_sex_income_counts, profiles.SEX_INCOME_COUNTS_SQL),
+                                      (monitors.stream_wave_arrivals, monitors.STREAM_WAVE_ARRIVALS_SQL)])
+def test_a_stopped_stream_resumes_in_a_new_session(spark, sf001, monkeypatch, job, sql):
+    parts, landing = _split_deliveries(spark, sf001), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    checkpoint = bronze.checkpoint_location(spark, "resume")
+    for module in (bronze, monitors):
+        monkeypatch.setattr(module, "checkpoint_location", lambda *_: checkpoint)
+    files = sorted(os.listdir(parts))
+    for name in files[::2]:
+        os.link(f"{parts}/{name}", f"{landing}/{name}")
+    cat = _catalog(spark, f"r_{job.__name__}")
+    job(spark, landing, cat).count()
+    _forget_tables(spark, cat)
+    for name in files[1::2]:
+        os.link(f"{parts}/{name}", f"{landing}/{name}")
+    with pytest.raises(ValueError):
+        job(spark, landing, _catalog(spark, f"other_{job.__name__}"), checkpoint=checkpoint)
+    assert_same_rows(job(spark, landing, cat, checkpoint=checkpoint), duck(sf001), sql)
