@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from fairlake.llm.common import map_rows, materialize, slices
 
 BLOCK = 64
+#: Blocks opened at first for a text; each further step opens eight times as many of those that may hold a nearer example.
+FIRST_BLOCKS = 4
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
@@ -50,7 +52,7 @@ class ExampleIndex:
             at, weights = np.array([e[0] for e in entries]), np.array([e[1] for e in entries])
             largest = np.zeros(blocks)
             np.maximum.at(largest, at // BLOCK, weights)
-            self.postings[word], self.largest[word] = (at, weights, np.searchsorted(at, np.arange(blocks + 1) * BLOCK)), largest
+            self.postings[word], self.largest[word] = (at, weights, at // BLOCK), largest
 
     def vector(self, counts: dict[bytes, int]) -> dict[bytes, float]:
         """Unit TF-IDF vector of word counts."""
@@ -64,18 +66,31 @@ class ExampleIndex:
         if not terms:
             return []
         bounds = sum(x * self.largest[w] for w, x in terms)
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-12:
+        order = np.argsort(-bounds, kind="stable")
+        places, cosines = np.empty(0, np.int64), np.empty(0)
+        done, ahead = 0, FIRST_BLOCKS
+        while done < len(order):
+            blocks = order[done:done + ahead]
+            least = cosines[-1] - 1e-12 if len(cosines) == k else 0.0
+            blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= least)]
+            if not len(blocks):
                 break
-            cosines = np.zeros(BLOCK)
+            opened = np.zeros(len(bounds), bool)
+            opened[blocks] = True
+            found = np.zeros(len(bounds) * BLOCK)
             for word, x in terms:
-                at, weights, starts = self.postings[word]
-                part = slice(starts[block], starts[block + 1])
-                cosines[at[part] - block * BLOCK] += x * weights[part]
-            best += [(round(float(cosines[i]), 12), block * BLOCK + i) for i in np.flatnonzero(cosines).tolist()]
-            best = sorted(best, key=lambda b: (-b[0], b[1]))[:k]
-        return best
+                at, weights, block = self.postings[word]
+                inside = opened[block]
+                found[at[inside]] += x * weights[inside]
+            new = np.flatnonzero(found)
+            places, cosines = np.concatenate((places, new)), np.concatenate((cosines, np.round(found[new], 12)))
+            if len(cosines) > k:
+                near = cosines >= np.partition(cosines, -k)[-k]
+                places, cosines = places[near], cosines[near]
+            best = np.lexsort((places, -cosines))[:k]
+            places, cosines = places[best], cosines[best]
+            done, ahead = done + ahead, ahead * 8
+        return list(zip(cosines.tolist(), places.tolist()))
 
     def score(self, text: str | None, k: int) -> tuple[float, list[int]]:
         """Probability that the text is toxic, and the ids of the examples that say so."""
