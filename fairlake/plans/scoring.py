@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairlake.operators.deliveries import latest_version
@@ -19,8 +21,11 @@ from fairlake.operators.evaluation import (
     roc_auc,
     threshold_sweep,
 )
+from fairlake.plans.census import SILVER_ROWS_SQL, census_silver
 from fairlake.sources.deliveries import read_features, read_scored_rows
 
+# Equal ranges of probability in which a threshold is first looked for.
+PROBABILITY_RANGES = 4096
 RUN = ["run_id"]
 RUN_VARIANT = ["run_id", "variant"]
 THRESHOLDS = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
@@ -188,6 +193,72 @@ def accuracy_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
                       "positives", F.try_divide(F.col("__tp").cast("double"), F.col("positives")).alias("recall"))
 
 
+SLICE_ATTRIBUTES = ["education_num", "marital_status", "native_country", "occupation", "race", "relationship", "sex", "workclass"]
+
+
+def error_slices_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error rate of each run in every population group of one or two attributes, against the run's overall rate.
+
+    Rows are first counted per run and combination of all attributes, so only these counts are repeated for the slices.
+    """
+    people = census_silver(spark, data_dir, columns=["row_id", *SLICE_ATTRIBUTES]).withColumn("education_num", F.col("education_num").cast("string"))
+    wrong = F.col("label") != F.col("prediction")
+    scores = _scores(spark, data_dir).select("run_id", "row_id", wrong.cast("long").alias("wrong"))
+    cells = scores.join(people, "row_id").groupBy("run_id", *SLICE_ATTRIBUTES).agg(F.count(F.lit(1)).alias("rows"), F.sum("wrong").alias("errors"))
+
+    def group(a: str, b: str | None) -> F.Column:
+        second = F.lit(None).cast("string")
+        return F.struct(F.lit(a).alias("attribute_1"), F.col(a).alias("value_1"), (F.lit(b) if b else second).alias("attribute_2"),
+                        (F.col(b) if b else second).alias("value_2"))
+
+    groups = F.array(*(group(a, None) for a in SLICE_ATTRIBUTES), *(group(a, b) for a, b in combinations(SLICE_ATTRIBUTES, 2)))
+    keys = ["attribute_1", "value_1", "attribute_2", "value_2"]
+    slices = cells.select("run_id", "rows", "errors", F.explode(groups).alias("g")).select("run_id", "g.*", "rows", "errors").groupBy(
+        "run_id", *keys).agg(F.sum("rows").alias("rows"), F.sum("errors").alias("errors"))
+    # every row is in exactly one slice of the first attribute alone
+    runs = slices.where((F.col("attribute_1") == SLICE_ATTRIBUTES[0]) & F.col("attribute_2").isNull()).groupBy("run_id").agg(
+        F.try_divide(F.sum("errors").cast("double"), F.sum("rows")).alias("overall"))
+    rate = F.col("errors") / F.col("rows")
+    return slices.join(runs, "run_id").select("run_id", *keys, "rows", "errors", rate.alias("error_rate"), F.try_divide(rate, F.col("overall")).alias("lift"))
+
+
+def equal_opportunity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the women's decision threshold at which high-income women are recognised at least as often as
+    high-income men at 0.5, with the rates and the accuracy before and after.
+
+    The threshold is found in two steps, first its probability range and then the value in it, so that a run's
+    probabilities are never ranked in one task.
+    """
+    s = _scores(spark, data_dir, ("label", "probability"))
+    y, p, woman, man = F.col("label"), F.col("probability"), F.col("sex") == 0, F.col("sex") == 1
+    men = s.where(y == 1).groupBy("run_id").agg(
+        F.count_if(man).alias("men"), F.count_if(man & (p >= 0.5)).alias("men_found"), F.count_if(woman).alias("women"))
+    values = s.where(woman & (y == 1)).groupBy("run_id", "probability").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "range", F.floor(p * PROBABILITY_RANGES))
+    above = Window.partitionBy("run_id").orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    enough = F.col("reached") * F.col("men") >= F.col("men_found") * F.col("women")
+    first = (values.groupBy("run_id", "range").agg(F.sum("n").alias("n"))
+             .withColumn("above", F.coalesce(F.sum("n").over(above), F.lit(0))).withColumn("reached", F.col("above") + F.col("n"))
+             .join(men.where("men > 0"), "run_id").where(enough)
+             .groupBy("run_id").agg(F.max_by(F.struct("range", "above", "men", "men_found", "women"), "range").alias("r")).select("run_id", "r.*"))
+    down = Window.partitionBy("run_id").orderBy(F.desc("probability"))
+    found = (values.join(first, ["run_id", "range"]).withColumn("reached", F.col("above") + F.sum("n").over(down)).where(enough)
+             .groupBy("run_id").agg(F.max("probability").alias("women_threshold")))
+    after = F.col("women_threshold")
+    share = lambda part, whole: F.try_divide(F.count_if(part).cast("double"), F.count_if(whole))
+    flagged = lambda threshold: p >= F.when(woman, threshold).otherwise(0.5)
+    known = lambda value: F.when(F.first(after).isNotNull(), value)
+    return s.join(found, "run_id", "left").groupBy("run_id").agg(
+        F.first("variant").alias("variant"), share(man & (y == 1) & (p >= 0.5), man & (y == 1)).alias("men_tpr"),
+        F.first(after).alias("women_threshold"),
+        share(woman & (y == 1) & (p >= 0.5), woman & (y == 1)).alias("women_tpr_before"),
+        known(share(woman & (y == 1) & (p >= after), woman & (y == 1))).alias("women_tpr_after"),
+        share(woman & (y == 0) & (p >= 0.5), woman & (y == 0)).alias("women_fpr_before"),
+        known(share(woman & (y == 0) & (p >= after), woman & (y == 0))).alias("women_fpr_after"),
+        share(flagged(F.lit(0.5)) == (y == 1), F.lit(True)).alias("accuracy_before"),
+        known(share(flagged(after) == (y == 1), F.lit(True))).alias("accuracy_after"))
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------------------------------------
 
 _DISTINCT = "SELECT DISTINCT ON (run_id, row_id) * FROM scored_rows"
@@ -200,6 +271,35 @@ def _div(num: str, den: str) -> str:
     return f"CASE WHEN ({den}) = 0 THEN NULL ELSE ({num})::DOUBLE / ({den}) END"
 
 
+def _slice_sql(a: str, b: str | None) -> str:
+    second = f"'{b}' AS attribute_2, {b}::VARCHAR AS value_2" if b else "NULL::VARCHAR AS attribute_2, NULL::VARCHAR AS value_2"
+    return (f"SELECT run_id, '{a}' AS attribute_1, {a}::VARCHAR AS value_1, {second}, count(*) AS rows, "
+            f"count_if(prediction <> label) AS errors FROM j GROUP BY ALL")
+
+
+_SLICES = " UNION ALL ".join([*(_slice_sql(a, None) for a in SLICE_ATTRIBUTES), *(_slice_sql(a, b) for a, b in combinations(SLICE_ATTRIBUTES, 2))])
+ERROR_SLICES_BY_RUN_SQL = f"""{_EVAL},
+j AS (SELECT s.run_id, s.label, s.prediction, {", ".join(f"c.{a}" for a in SLICE_ATTRIBUTES)} FROM s JOIN ({SILVER_ROWS_SQL}) c ON s.row_id = c.row_id),
+o AS (SELECT run_id, count_if(prediction <> label)::DOUBLE / count(*) AS overall FROM j GROUP BY run_id)
+SELECT x.*, errors::DOUBLE / rows AS error_rate, CASE WHEN overall > 0 THEN errors::DOUBLE / rows / overall END AS lift
+FROM ({_SLICES}) x JOIN o ON x.run_id = o.run_id"""
+EQUAL_OPPORTUNITY_THRESHOLDS_SQL = f"""{_PROB},
+m AS (SELECT run_id, count_if(sex = 1) AS men, count_if(sex = 1 AND probability >= 0.5) AS found, count_if(sex = 0) AS women
+      FROM s WHERE label = 1 GROUP BY run_id),
+w AS (SELECT m.run_id, max(a.probability) AS thr FROM m JOIN s a ON a.run_id = m.run_id AND a.sex = 0 AND a.label = 1
+      WHERE m.men > 0 AND m.men * (SELECT count(*) FROM s b WHERE b.run_id = a.run_id AND b.sex = 0 AND b.label = 1
+                                   AND b.probability >= a.probability) >= m.found * m.women GROUP BY m.run_id),
+x AS (SELECT s.*, thr, probability >= 0.5 AS f0, probability >= CASE WHEN sex = 0 THEN thr ELSE 0.5 END AS f1
+      FROM s LEFT JOIN w ON s.run_id = w.run_id)
+SELECT run_id, any_value(variant) AS variant, {_div("count_if(sex = 1 AND label = 1 AND f0)", "count_if(sex = 1 AND label = 1)")} AS men_tpr,
+       any_value(thr) AS women_threshold,
+       {_div("count_if(sex = 0 AND label = 1 AND f0)", "count_if(sex = 0 AND label = 1)")} AS women_tpr_before,
+       CASE WHEN any_value(thr) IS NOT NULL THEN {_div("count_if(sex = 0 AND label = 1 AND f1)", "count_if(sex = 0 AND label = 1)")} END AS women_tpr_after,
+       {_div("count_if(sex = 0 AND label = 0 AND f0)", "count_if(sex = 0 AND label = 0)")} AS women_fpr_before,
+       CASE WHEN any_value(thr) IS NOT NULL THEN {_div("count_if(sex = 0 AND label = 0 AND f1)", "count_if(sex = 0 AND label = 0)")} END AS women_fpr_after,
+       count_if(f0 = (label = 1))::DOUBLE / count(*) AS accuracy_before,
+       CASE WHEN any_value(thr) IS NOT NULL THEN count_if(f1 = (label = 1))::DOUBLE / count(*) END AS accuracy_after
+FROM x GROUP BY run_id"""
 ACCURACY_BY_RUN_SQL = f"""{_EVAL}
 SELECT run_id, any_value(variant) AS variant, count(*) AS rows, count_if(prediction = label) AS correct,
        count_if(prediction = label)::DOUBLE / count(*) AS accuracy FROM s GROUP BY run_id"""

@@ -77,7 +77,16 @@ TRIAL_SCHEMA = T.StructType(
     ]
 )
 
-SCORED_SCHEMA = T.StructType(
+TRIAL_FOLD_SCHEMA = T.StructType(
+    [
+        T.StructField("trial_uid", T.LongType()),
+        T.StructField("fold", T.LongType()),
+        T.StructField("accuracy", T.DoubleType()),
+        T.StructField("logged_at", T.TimestampNTZType()),
+    ]
+)
+
+SCORED_SCHEMA =T.StructType(
     [
         T.StructField("run_id", T.StringType()),
         T.StructField("variant", T.StringType()),
@@ -130,5 +139,9 @@ def read_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tuning_trials", TRIAL_SCHEMA)
 
 
+def read_trial_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "trial_folds", TRIAL_FOLD_SCHEMA)
+
+
 def read_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scored_rows", SCORED_SCHEMA)

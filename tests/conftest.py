@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-TABLES = ["census_features", "census_labels", "code_books", "tuning_trials", "scored_rows"]
+TABLES = ["census_features", "census_labels", "code_books", "tuning_trials", "trial_folds", "scored_rows"]
 
 
 def data_root() -> str:
