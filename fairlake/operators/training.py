@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,6 +130,19 @@ def draw_settings(n_trials: int, seed: int = 42) -> list[ForestSettings]:
 
 # --- fitting and scoring ---------------------------------------------------------------------------------------
 
+class ForestModel(RandomForestClassificationModel):
+    """A fitted forest that wraps its trees for Python only when asked; for a small fit, wrapping takes longer than fitting."""
+
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class Forest(RandomForestClassifier):
+    """A forest whose fitted model is a :class:`ForestModel`."""
+
+    def _create_model(self, java_model) -> ForestModel:
+        return ForestModel(java_model)
+
+
 def forest_pipeline(features: Sequence[str], label: str, settings: ForestSettings, weight: str | None = "weight",
                     seed: int = 42, max_bins: int = 32) -> Pipeline:
     """Assemble (skipping rows with a NULL feature), standardise, then fit the forest.
@@ -139,8 +152,8 @@ def forest_pipeline(features: Sequence[str], label: str, settings: ForestSetting
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="__raw", handleInvalid="skip")
     scaler = StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True)
-    forest = RandomForestClassifier(featuresCol="__features", labelCol=label, seed=seed, maxBins=max_bins,
-                                    cacheNodeIds=True, **forest_params(settings, len(features)))
+    forest = Forest(featuresCol="__features", labelCol=label, seed=seed, maxBins=max_bins, cacheNodeIds=True,
+                    **forest_params(settings, len(features)))
     if weight:
         forest.setWeightCol(weight)
     return Pipeline(stages=[assembler, scaler, forest])
