@@ -56,10 +56,12 @@ def align_deliveries(features: DataFrame, labels: DataFrame, key: str = "row_id"
 def version_changes(df: DataFrame, compared: Sequence[str], key: str = "row_id", order: str = "received_at") -> DataFrame:
     """Keys delivered in two or more versions, with the columns that differ between first and latest.
 
-    The comparison is NULL-safe; ``changed_columns`` is sorted by name.
+    The comparison is NULL-safe; ``changed_columns`` is sorted by name. Keys with several versions are found from two
+    narrow columns first, so the compared values of the others are never aggregated.
     """
     cols = sorted(compared)
-    per_key = df.groupBy(key).agg(
+    several = df.groupBy(key).agg(F.min(order).alias("__a"), F.max(order).alias("__z")).where("__a < __z").select(key)
+    per_key = df.join(several, key, "left_semi").groupBy(key).agg(
         F.count_distinct(F.col(order)).alias("versions"),
         F.min(order).alias("first_received_at"),
         F.max(order).alias("last_received_at"),

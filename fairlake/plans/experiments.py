@@ -277,6 +277,49 @@ def group_weighted_forest(spark: SparkSession, data_dir: str,
     return out.select("weighting", "cohort", "rows", F.col("accuracy").alias("recall_or_accuracy"))
 
 
+def underrepresentation_curve(spark: SparkSession, data_dir: str, fractions: Sequence[float] = (0.0, 0.1, 0.25, 0.5, 1.0),
+                              settings: T.ForestSettings = T.ForestSettings()) -> DataFrame:
+    """Recall and accuracy on the same test rows when only a fraction of the high-income women stays in training.
+
+    The women kept for a small fraction are also kept for every larger one. A test row with a NULL feature is not right.
+    """
+    rows = materialize(gold_with_split(spark, data_dir))
+    train, test = rows.where(F.col("split") == "train"), test_rows(rows)
+
+    def point(fraction: float) -> tuple:
+        kept = materialize(S.with_weights(S.undersample(train, high_income_women(), fraction, "row_id", SEED), [LABEL], "weight", 2))
+        women, total = kept.agg(F.count_if(high_income_women()), F.count("*")).first()
+        model = T.fit_forest(kept, GOLD_FEATURES, LABEL, settings, "weight", SEED)
+        found = {r["cohort"]: r["accuracy"] for r in cohort_accuracy(T.score_all(model, test, GOLD_FEATURES, ["row_id", "sex", LABEL])).collect()}
+        kept.unpersist()
+        return float(fraction), women, total, found["female_high"], found["male_high"], found["all"]
+
+    with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
+        points = list(pool.map(point, fractions))
+    return spark.createDataFrame(points, "keep_fraction double, women_kept long, train_rows long, female_recall double, male_recall double, accuracy double")
+
+
+def sex_flip_audit(spark: SparkSession, data_dir: str, variants: Sequence[str] = ("unbiased", "biased"),
+                   settings: T.ForestSettings = T.ForestSettings()) -> DataFrame:
+    """How decisions on the test rows change when nothing but the recorded sex does, by variant and recorded sex.
+
+    ``raised`` and ``lowered`` count decisions that turn to 1 and to 0, and ``mean_shift`` is the mean change of the
+    probability of a high income. Rows with a NULL feature get no decision and are left out.
+    """
+    rows = materialize(gold_with_split(spark, data_dir))
+    test = test_rows(rows).where(_no_null_features())
+    out = None
+    for variant in variants:
+        model = T.fit_forest(materialize(variant_train_rows(rows, variant)), GOLD_FEATURES, LABEL, settings, "weight", SEED)
+        actual = T.score(model, test, GOLD_FEATURES).withColumnsRenamed({"prediction": "decision", "probability": "chance"})
+        flipped = T.score(model, actual.withColumns({"recorded": F.col("sex"), "sex": 1 - F.col("sex")}), ["recorded", "decision", "chance"])
+        part = flipped.groupBy(F.lit(variant).alias("variant"), F.col("recorded").cast("long").alias("sex")).agg(
+            F.count("*").alias("rows"), F.count_if(F.col("prediction") > F.col("decision")).alias("raised"),
+            F.count_if(F.col("prediction") < F.col("decision")).alias("lowered"), F.avg(F.col("probability") - F.col("chance")).alias("mean_shift"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # --- trial log -------------------------------------------------------------------------------------------------
 
 TRIAL_LOG = "trial_log"

@@ -37,6 +37,7 @@ from fairlake.plans.census import (
     SILVER_COLUMNS,
     SILVER_ROWS_SQL,
     SILVER_BIASED_ROWS_SQL,
+    bronze_rows,
     census_bronze,
     census_gold,
     census_silver,
@@ -104,8 +105,14 @@ def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five bronze rows with the smallest row_id, numbered 1-5 (a top-k, not a full sort)."""
-    first = census_bronze(spark, data_dir).orderBy("row_id").limit(5)
+    """The five bronze rows with the smallest row_id, numbered 1-5.
+
+    The five ids are found from the key columns alone; only their lines are then read and joined.
+    """
+    features, labels = read_features(spark, data_dir), read_labels(spark, data_dir)
+    ids = [r[0] for r in features.select("row_id").union(labels.select("row_id")).distinct().orderBy("row_id").limit(5).collect()]
+    wanted = F.coalesce(F.col("row_id").isin([i for i in ids if i is not None]), F.lit(None in ids))
+    first = bronze_rows(features.where(wanted), labels.where(wanted)).orderBy("row_id").limit(5)
     return first.select(
         F.row_number().over(Window.orderBy("row_id")).cast("long").alias("position"), *BRONZE_COLUMNS
     )
@@ -256,6 +263,18 @@ def high_income_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.where((F.col("sex") == 0) & (F.col("income") == 1))
 
 
+def conflicting_twin_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of the ten model features that people of both incomes share.
+
+    A model that sees only these features errs at least ``unavoidable_errors`` times on each. Rows with a NULL feature
+    can't be scored and are left out.
+    """
+    gold = census_gold(spark, data_dir).dropna(subset=GOLD_FEATURES)
+    profiles = gold.groupBy(*GOLD_FEATURES).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("income") == 1).alias("high_income"))
+    fewer = F.least(F.col("high_income"), F.col("rows") - F.col("high_income"))
+    return profiles.withColumn("unavoidable_errors", fewer).where("unavoidable_errors > 0")
+
+
 def approx_age_quantiles_by_sex(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Age quartiles and median weekly hours per sex, each within 1/accuracy of the exact rank."""
     silver = census_silver(spark, data_dir, columns=["sex", "age", "hours_per_week"])
@@ -393,6 +412,11 @@ HIGH_INCOME_COHORT_SQL = f"{_GOLD} SELECT * FROM gold WHERE sex = 0 AND income =
 NUMERIC_FEATURE_STATS_BY_LABEL_SQL = f"{_GOLD} " + " UNION ALL ".join(
     f"SELECT '{c}' AS feature, income, count({c}) AS n, avg({c}::DOUBLE) AS mean, stddev_pop({c}::DOUBLE) AS stddev, "
     f"min({c}) AS min, max({c}) AS max FROM gold GROUP BY income" for c in GOLD_FEATURES)
+CONFLICTING_TWIN_PROFILES_SQL = f"""{_GOLD}
+SELECT {", ".join(GOLD_FEATURES)}, count(*) AS rows, count_if(income = 1) AS high_income,
+       least(count_if(income = 1), count_if(income = 0)) AS unavoidable_errors
+FROM gold WHERE {" AND ".join(f"{c} IS NOT NULL" for c in GOLD_FEATURES)}
+GROUP BY {", ".join(GOLD_FEATURES)} HAVING count(DISTINCT income) = 2"""
 DISTRICT_IMBALANCE_PROFILE_SQL = """
 WITH p AS (SELECT row_id, district_id, sex FROM census_features
            QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY received_at DESC) = 1),

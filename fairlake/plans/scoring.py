@@ -21,7 +21,7 @@ from fairlake.operators.evaluation import (
     roc_auc,
     threshold_sweep,
 )
-from fairlake.plans.census import SILVER_ROWS_SQL, census_silver
+from fairlake.plans.census import GOLD_FEATURES, SILVER_ROWS_SQL, census_silver
 from fairlake.sources.deliveries import read_features, read_scored_rows
 
 # Equal ranges of probability in which a threshold is first looked for.
@@ -147,12 +147,11 @@ def metrics_by_sex_race(spark: SparkSession, data_dir: str) -> DataFrame:
 def fairness_gaps_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: overall accuracy and the largest gap between sex groups in selection, true- and false-positive rate."""
     groups = metrics_by_group(spark, data_dir)
-    gaps = groups.groupBy("run_id", "variant").agg(
-        gap("selection_rate").alias("selection_rate_gap"), gap("tpr").alias("tpr_gap"), gap("fpr").alias("fpr_gap"))
-    overall = accuracy_by_run(spark, data_dir).select("run_id", "accuracy")
-    return gaps.join(overall, "run_id").select(
-        "run_id", "variant", "accuracy", "selection_rate_gap", "tpr_gap", "fpr_gap",
-        F.greatest("tpr_gap", "fpr_gap").alias("equalized_odds_gap"))
+    right = F.round(F.col("accuracy") * F.col("rows"))
+    return groups.groupBy("run_id", "variant").agg(
+        (F.sum(right) / F.sum("rows")).alias("accuracy"), gap("selection_rate").alias("selection_rate_gap"),
+        gap("tpr").alias("tpr_gap"), gap("fpr").alias("fpr_gap"),
+    ).withColumn("equalized_odds_gap", F.greatest("tpr_gap", "fpr_gap"))
 
 
 def cohort_recall_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +258,27 @@ def equal_opportunity_thresholds(spark: SparkSession, data_dir: str) -> DataFram
         known(share(flagged(after) == (y == 1), F.lit(True))).alias("accuracy_after"))
 
 
+def outdated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored rows whose person record arrived, or changed in a model feature, only after scoring.
+
+    Only scores older than the person's latest line meet the full records. A line delivered again without a change
+    makes no score outdated, and scores without a time or without any record are left out.
+    """
+    lines = read_features(spark, data_dir).select("row_id", "received_at", *GOLD_FEATURES)
+    latest = lines.groupBy("row_id").agg(F.max("received_at").alias("latest_received_at"))
+    scores = one_score_per_row(read_scored_rows(spark, data_dir)).select("run_id", "row_id", "scored_at")
+    older = scores.join(latest, "row_id").where("scored_at < latest_received_at")
+    known = F.when(F.col("received_at") <= F.col("scored_at"), F.col("received_at"))
+    record = F.struct(*sorted(GOLD_FEATURES))
+    pairs = older.join(lines, "row_id").groupBy("run_id", "row_id").agg(
+        F.first("scored_at").alias("scored_at"), F.max(known).alias("used_received_at"), F.max("received_at").alias("latest_received_at"),
+        F.max_by(record, known).alias("__used"), F.max_by(record, "received_at").alias("__latest"))
+    changed = F.array_compact(F.array(*(
+        F.when(F.col("used_received_at").isNotNull() & ~F.col(f"__used.{c}").eqNullSafe(F.col(f"__latest.{c}")), F.lit(c)) for c in sorted(GOLD_FEATURES))))
+    return pairs.select("run_id", "row_id", "scored_at", "used_received_at", "latest_received_at", changed.alias("changed_features")).where(
+        F.col("used_received_at").isNull() | (F.size("changed_features") > 0))
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------------------------------------
 
 _DISTINCT = "SELECT DISTINCT ON (run_id, row_id) * FROM scored_rows"
@@ -300,6 +320,14 @@ SELECT run_id, any_value(variant) AS variant, {_div("count_if(sex = 1 AND label
        count_if(f0 = (label = 1))::DOUBLE / count(*) AS accuracy_before,
        CASE WHEN any_value(thr) IS NOT NULL THEN count_if(f1 = (label = 1))::DOUBLE / count(*) END AS accuracy_after
 FROM x GROUP BY run_id"""
+OUTDATED_SCORES_SQL = f"""WITH s AS ({_DISTINCT}),
+l AS (SELECT DISTINCT row_id, received_at, {", ".join(GOLD_FEATURES)} FROM census_features),
+z AS (SELECT * FROM l QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY received_at DESC) = 1),
+p AS (SELECT s.run_id, s.row_id, s.scored_at, u.received_at AS used_received_at, z.received_at AS latest_received_at,
+        CASE WHEN u.received_at IS NULL THEN [] ELSE list_filter([{", ".join(
+            f"CASE WHEN u.{c} IS DISTINCT FROM z.{c} THEN '{c}' END" for c in sorted(GOLD_FEATURES))}], lambda x: x IS NOT NULL) END AS changed_features
+      FROM s JOIN z ON s.row_id = z.row_id ASOF LEFT JOIN l u ON s.row_id = u.row_id AND s.scored_at >= u.received_at)
+SELECT * FROM p WHERE used_received_at IS NULL OR len(changed_features) > 0"""
 ACCURACY_BY_RUN_SQL = f"""{_EVAL}
 SELECT run_id, any_value(variant) AS variant, count(*) AS rows, count_if(prediction = label) AS correct,
        count_if(prediction = label)::DOUBLE / count(*) AS accuracy FROM s GROUP BY run_id"""

@@ -32,6 +32,7 @@ CASES = [
     (profiles.high_income_cohort, profiles.HIGH_INCOME_COHORT_SQL),
     (profiles.variant_feature_shift, profiles.VARIANT_FEATURE_SHIFT_SQL),
     (profiles.numeric_feature_stats_by_label, profiles.NUMERIC_FEATURE_STATS_BY_LABEL_SQL),
+    (profiles.conflicting_twin_profiles, profiles.CONFLICTING_TWIN_PROFILES_SQL),
     (profiles.district_imbalance_profile, profiles.DISTRICT_IMBALANCE_PROFILE_SQL),
     (deliveries.dedupe_feature_deliveries, deliveries.DEDUPE_FEATURE_DELIVERIES_SQL),
     (deliveries.align_features_labels, deliveries.ALIGN_FEATURES_LABELS_SQL),

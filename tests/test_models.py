@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairlake.operators import training as T
-from fairlake.plans import experiments, sampling
+from fairlake.plans import experiments, promotion, sampling
 from fairlake.plans.census import GOLD_FEATURES
 from fairlake.sources.catalog import LayerCatalog
 
@@ -72,3 +72,43 @@ def test_bias_comparison_and_search(spark, sf0001, split):
 
 def test_folds_of_the_registered_job_hold_every_row(spark, sf0001, split):
     assert sampling.stratified_folds(spark, sf0001).count() == split.count()
+
+
+def test_fewer_women_in_training_lower_their_recall(spark, sf0001, split):
+    got = experiments.underrepresentation_curve(spark, sf0001, (0.0, 0.25, 1.0), SMALL).collect()
+    women = split.where("split = 'train' AND sex = 0 AND income = 1").count()
+    assert [r["women_kept"] for r in got] == [0, int(0.25 * women + 0.5), women]
+    assert {r["train_rows"] - r["women_kept"] for r in got} == {split.where("split = 'train'").count() - women}
+    assert got[0]["female_recall"] <= got[2]["female_recall"] - 0.3
+
+
+def test_flipping_sex_counts_every_scorable_test_row(spark, sf0001, split):
+    got = experiments.sex_flip_audit(spark, sf0001, settings=SMALL).collect()
+    want = {r["sex"]: r["count"] for r in split.where("split = 'test'").where(~_has_gap()).groupBy("sex").count().collect()}
+    for variant in ("unbiased", "biased"):
+        assert {r["sex"]: r["rows"] for r in got if r["variant"] == variant} == want
+    assert all(r["raised"] + r["lowered"] <= r["rows"] and -1 <= r["mean_shift"] <= 1 for r in got)
+
+
+def test_promoted_models_are_found_by_variant(spark, sf001):
+    cat = LayerCatalog(spark, namespaces={"ml": "ml_promotion_test"})
+    split = experiments.gold_with_split(spark, sf001)
+    first = promotion.promote_best_trials(spark, sf001, cat).collect()
+    best = promotion.best_logged_trials(spark, sf001)
+    assert {r["variant"]: r["trial_uid"] for r in first} == {v: t["trial_uid"] for v, t in best.items()}
+    assert {r["scored_rows"] for r in first} == {split.where(~_has_gap()).count()}
+    got = {(r["variant"], r["cohort"]): r for r in promotion.evaluate_promoted_models(spark, sf001, cat).collect()}
+    assert cat.table("ml", promotion.MODEL_TABLE).count() == len(first)
+    for variant in best:
+        women, men, everyone = (got[variant, c] for c in ("female", "male", "all"))
+        assert everyone["rows"] == split.where("split = 'test'").count()
+        for n in ("rows", "positives", "unscored", "tp", "fp", "fn", "tn"):
+            assert women[n] + men[n] == everyone[n]
+        assert all(r["unscored"] + r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["rows"] for r in (women, men))
+    assert got["biased", "female"]["recall"] <= got["unbiased", "female"]["recall"] - 0.3
+
+    # a later entry takes over, and the earlier model can still be loaded
+    newer = cat.table("ml", promotion.MODEL_TABLE).where("variant = 'biased'").withColumns({"promoted_at": F.col("promoted_at") + 1, "run_id": F.lit("later")})
+    cat.append(spark.createDataFrame(newer.collect(), newer.schema), "ml", promotion.MODEL_TABLE)
+    assert {m["variant"]: m["run_id"] for m in promotion.current_models(cat, sf001)}["biased"] == "later"
+    assert all(T.load_model(r["model_path"]) for r in first)
