@@ -1,10 +1,13 @@
 """License notices in documents, by an exact set-similarity join of text blocks with notice templates.
 
-A block (a line of text) matches a template if it holds at least ``threshold`` of the template's different words.
+A template matches where a run of neighbouring words holds at least ``threshold`` of its different words. A run is as
+long as the template and a few words more, wherever lines break, so wrapped notices are found and words scattered over
+a long paragraph are not. Blocks of words overlap so that every run lies whole in one of them.
+
 Template words are ordered from the rarest to the most frequent over all documents. A block that misses every word of
 a template's prefix (its rarest words, one more than may be missing) cannot match, so only blocks that share a prefix
 word are joined; of those, too short blocks and pairs whose remaining words cannot suffice are left out before the
-words themselves are compared. Everything runs as DataFrame expressions.
+runs themselves are compared. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -21,7 +24,10 @@ from fairlake.llm.common import materialize
 #: Phrases that name a license wherever their words stand next to each other.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices as they commonly stand in a line of text, by license.
+#: How many words a notice may be longer than its template, as in "under the terms of the".
+SPARE_WORDS = 5
+
+#: Notices as they commonly stand in a text, by license.
 TEMPLATES = {
     "apache": ["Licensed under the Apache License, Version 2.0"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
@@ -67,8 +73,8 @@ def find_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, t
     """
     spark = docs.sparkSession
     notices = [(label, text) for label, texts in templates.items() for text in texts]
-    sets = (spark.createDataFrame(notices, "label string, text string")
-            .select("label", F.array_distinct(words_of(F.col("text"))).alias("words")).where(F.size("words") > 0).collect())
+    sets = (spark.createDataFrame(notices, "label string, text string").select("label", words_of(F.col("text")).alias("words"))
+            .select("label", F.array_distinct("words").alias("words"), (F.size("words") + SPARE_WORDS).alias("run")).where(F.size("words") > 0).collect())
     known = sorted({w for r in sets for w in r["words"]})
     array = lambda words: F.array(*map(F.lit, words)).cast("array<string>")
 
@@ -77,24 +83,30 @@ def find_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, t
     order = sorted(known, key=lambda w: (counts.get(w, 0), w))
     rank = {w: i for i, w in enumerate(order)}
     postings = []
-    for number, (label, words) in enumerate(sets):
+    for label, words, run in sets:
         ranked = sorted(words, key=rank.get)
         needed = math.ceil(threshold * len(ranked) - 1e-9)
-        postings += [(word, number, label, ranked, needed, len(ranked) - i) for i, word in enumerate(ranked[:len(ranked) - needed + 1])]
+        postings += [(word, label, ranked, run, needed, len(ranked) - i) for i, word in enumerate(ranked[:len(ranked) - needed + 1])]
     prefixes = array(sorted({p[0] for p in postings}))
 
-    # one pass over the texts; of their lines only those with a prefix word are carried on, cut to template words
-    shared = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.array_intersect(array(order), words_of(line)))
-    parsed = docs.select("doc_id", words_of(F.col("text")).alias("words"), F.filter(shared, lambda b: F.arrays_overlap(b, prefixes)).alias("blocks"))
+    # one pass over the texts; only blocks with a prefix word are carried on
+    step = max((r["run"] for r in sets), default=1)
+    parsed = docs.select("doc_id", words_of(F.col("text")).alias("words"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words")), F.lit(step))
+    blocks = F.filter(F.transform(starts, lambda i: F.slice("words", i, 2 * step)), lambda b: F.arrays_overlap(b, prefixes))
     parsed = materialize(parsed.select("doc_id", F.size("words").cast("long").alias("n_words"), _places(F.col("words"), phrases).alias("places"),
-                                       F.array_distinct("blocks").alias("blocks")).withColumn("row", F.monotonically_increasing_id()))
-    table = spark.createDataFrame(postings, "word string, number int, label string, template array<string>, needed int, left int")
-    blocks = parsed.select("row", F.explode("blocks").alias("block")).where(F.size("block") >= min((p[4] for p in postings), default=0))
-    pairs = (blocks.select("row", "block", F.posexplode("block").alias("at", "word")).join(F.broadcast(table), "word")
-             .where(F.least(F.col("left"), F.size("block") - F.col("at")) >= F.col("needed")))
-    overlap = F.size(F.array_intersect("block", "template"))
-    matches = (pairs.where(overlap >= F.col("needed")).groupBy("row")
-               .agg(F.collect_set("label").alias("found"), F.max(overlap / F.size("template")).alias("share")))
+                                       F.when(F.arrays_overlap("words", prefixes), blocks).alias("blocks"))
+                         .withColumn("row", F.monotonically_increasing_id()))
+    table = spark.createDataFrame(postings, "word string, label string, template array<string>, run int, needed int, left int")
+    blocks = (parsed.select("row", F.explode("blocks").alias("block")).withColumn("shared", F.array_intersect(array(order), F.col("block")))
+              .where(F.size("shared") >= min((p[4] for p in postings), default=0)))
+    pairs = (blocks.select("row", "block", "shared", F.posexplode("shared").alias("at", "word")).join(F.broadcast(table), "word")
+             .where(F.least(F.col("left"), F.size("shared") - F.col("at")) >= F.col("needed"))
+             .where(F.size(F.array_intersect("shared", "template")) >= F.col("needed")))
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("block") - F.col("run") + 1)), lambda i: F.slice("block", i, F.col("run")))
+    overlap = F.array_max(F.transform(runs, lambda r: F.size(F.array_intersect(F.col("template"), r))))
+    matches = (pairs.select("row", "label", "template", "needed", overlap.alias("overlap")).where(F.col("overlap") >= F.col("needed")).groupBy("row")
+               .agg(F.collect_set("label").alias("found"), F.max(F.col("overlap") / F.size("template")).alias("share")))
     at = F.transform("places", lambda p: p["at"])
     base = F.array_sort(F.array_distinct(F.transform("places", lambda p: p["label"])))
     return parsed.join(matches, "row", "left").select(

@@ -111,14 +111,25 @@ def test_containment_equals_a_full_comparison(spark):
     rng = random.Random(11)
     words = [f"w{i}" for i in range(12)]
     templates = {f"t{i}": [" ".join(rng.choices(words, k=rng.randrange(1, 8)))] for i in range(12)}
-    rows = [(i, "\n".join(" ".join(rng.choices(words + ["x", "y"], k=rng.randrange(0, 9))) for _ in range(2))) for i in range(300)]
+    rows = [(i, "\n".join(" ".join(rng.choices(words + ["x", "y"] * (i % 30), k=rng.randrange(0, 9))) for _ in range(i % 12))) for i in range(300)]
     got = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), templates, 0.7, {"no such phrase": "none"}).collect()
     for r in got:
-        blocks = [set(line.split()) for line in rows[r["doc_id"]][1].split("\n")]
-        want = sorted(k for k, (t,) in templates.items() if any(len(set(t.split()) & b) >= 0.7 * len(set(t.split())) for b in blocks))
+        text = rows[r["doc_id"]][1].split()
+        runs = lambda t: (set(text[i:i + len(t) + licenses.SPARE_WORDS]) for i in range(len(text)))
+        want = sorted(k for k, (t,) in templates.items() if any(len(set(t.split()) & b) >= 0.7 * len(set(t.split())) for b in runs(t.split())))
         assert r["labels"] == ",".join(want)
 
 
+def test_notices_are_found_across_lines_and_not_in_scattered_words(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    mit = "# Permission is hereby granted, free\n# of charge, to any person\n# obtaining a copy of this software"
+    museum = ("Permission to enter this public museum is granted free of charge to any person under twelve, subject to the terms on the back of the ticket; "
+              "a form for groups and a copy of the guide stand at the desk, and visitors obtaining a photo license should name the source and the code of the picture.")
+    rows = [(10 * i + k, "plain " * before + text + " words" * 40) for i, before in enumerate(range(0, 60, 7)) for k, text in enumerate([bsd, mit, museum])]
+    got = {r["doc_id"]: r["labels"] for r in licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {key: ["bsd", "mit", ""][key % 10] for key, _ in rows}
+
+
 def test_audit_finds_exactly_the_differences(spark):
     rng = random.Random(13)
     left = [(f"f{i % 3}", i * 997, rng.randbytes(20)) for i in range(2000)]
