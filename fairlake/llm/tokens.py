@@ -8,6 +8,7 @@ files, so a task that is run again leaves no half-written or repeated shard.
 from __future__ import annotations
 
 import functools
+import unicodedata
 import zlib
 
 import numpy as np
@@ -25,6 +26,11 @@ REMEMBERED = 900_000
 _SHARD = "part int, before long, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>, ranks array<binary>"
 
 
+def _letters(word: str) -> bool:
+    """Whether the word is nothing but letters for a tokenizer, too: composed or in lower case, some become a letter and a mark."""
+    return word.isalpha() and (word.isascii() or "İ" not in word and unicodedata.normalize("NFC", word).isalpha())
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, so that each different word is encoded only once.
 
@@ -43,6 +49,7 @@ class WordEncoder:
         self.dtype = np.uint16 if self.bits <= 16 else np.uint32
         self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.lowers = self._ids(["A"]) == self._ids(["a"])
+        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -50,7 +57,7 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of new words. Words of letters end in exactly one closing id, so many are encoded as one text."""
-        plain = [w for w in words if w.isalpha() and "İ" not in w]
+        plain = [w for w in words if _letters(w)]
         if plain:
             ids = np.array(self.plain.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, self.dtype)
             ends = (np.flatnonzero(self.closes[ids]) + 1) * ids.itemsize
@@ -65,8 +72,11 @@ class WordEncoder:
         text = text or ""
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # they end a word for str.split() but not for tokenizers
             return [text]
+        lower = text.lower()
+        if any(t in lower for t in self.added):  # tokens like <|endoftext|> are matched as they are written
+            return [text]
         # a capital sigma's and a dotted capital i's lower case differ between libraries
-        return (text.lower() if self.lowers and "Σ" not in text and "İ" not in text else text).split()
+        return (lower if self.lowers and "Σ" not in text and "İ" not in text else text).split()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as the bytes of an array of ``dtype``; null is empty."""
@@ -78,7 +88,7 @@ class WordEncoder:
         for word in new:
             if word[-1] in ".,":
                 stem = word.rstrip(".,")
-                if stem.isalpha():
+                if _letters(stem):
                     tails[word] = stem, word[len(stem):]
         need = new.difference(tails).union(*tails.values())
         self._learn(list(need.difference(self.words)))

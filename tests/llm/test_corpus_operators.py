@@ -203,7 +203,8 @@ def test_shards_round_trip(spark, tmp_path, monkeypatch, file):
     monkeypatch.setattr(tokens, "SHARD_IDS", 500)
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
     docs, rows = sample_docs(spark)
-    odd = ["It's we'll 'tis don't.", "a\x1cb c\x85d e", "İstanbul İ ́x <|endoftext|> y<|startoftext|>", "ΣΑΣ Σ. x...,,. .,", "日本 語 1234 ²³ _a_b"]
+    odd = ["It's we'll 'tis don't.", "a\x1cb c\x85d e", "İstanbul İ ́x <|endoftext|> y<|startoftext|>", "ΣΑΣ Σ. x...,,. .,", "日本 語 1234 ²³ _a_b",
+           "\u09b9\u09df \u0938\u095c\u0915 \u05d0\ufb2a\u05d1. \u09b9\u09df., e\u0301te Aİ.,", "one <|EndOfText|> two <|STARTOFTEXT|>three"]
     rows += [(300 + i, t, None, None, 1) for i, t in enumerate(odd)]
     docs = spark.createDataFrame(rows, DOCS)
     tokenizer = Tokenizer.from_file(path)
