@@ -87,6 +87,21 @@ def test_personal_data_in_documents(spark):
     assert personal.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_personal_data_in_other_notations(spark):
+    rng = random.Random(13)
+    rows, want = [], {}
+    for i in range(1600):  # all addresses and numbers are invented
+        a, b, c = rng.randrange(200, 999), rng.randrange(200, 999), rng.randrange(1000, 9999)
+        kind, extra = [("", f"+1 ({a}) {b}-{c}"), ("", f"user{a}@mail{b}.example.com"), ("phone", f"({a}) {b}-{c}"), ("phone", f"{a}-{b}-{c}"),
+                       ("email", f"name{a} (at) host{b} (dot) com"), ("", f"20{a % 90 + 10}-0{b % 9 + 1}-1{c % 9}"), ("", f"order {a}{b}{c}"), ("", f"{a}{b}{c}")][i % 8]
+        text = f"{rng.choice(['some words', 'we said', 'please call', 'and then'] if kind else ['some words', 'we said'])} {extra} and more. Words"
+        rows.append((i, text))
+        want[i] = f"{kind}:{text.index(extra)}:{text.index(extra) + len(extra)}" if kind else ""
+    got = personal.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    right = Counter((r["doc_id"] % 8, r["spans"] == want[r["doc_id"]]) for r in got if r["doc_id"] % 8 > 1)
+    assert all(right[k, True] >= 190 for k in range(2, 8)), right
+
+
 def test_license_notices(spark):
     notices = ["Licensed under CC BY-NC 4.0.", "This work is licensed under the GNU General Public License, version 3.", "ALL rights reserved all Rights reserved",
                "Licensed under the Apache License, Version 2.0.", "released under the mit license", "cc by cc by", "license of the under", "General\nPublic License"]
