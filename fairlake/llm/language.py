@@ -12,7 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairlake.llm.common import map_rows, materialize, select_texts, slices
@@ -104,7 +104,7 @@ def train(labelled: DataFrame, sample_docs: int = 2_000, vocabulary: int = 100_0
 
     Of each language about ``sample_docs`` documents are used, whole and chosen by a hash of their text; fewer where
     there are fewer. The ``vocabulary`` most frequent words and as many n-grams of each size become the model, so its
-    size is bounded.
+    size is bounded. What counts is the largest share in any language, so languages with few documents keep theirs.
     """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -136,13 +136,19 @@ def train(labelled: DataFrame, sample_docs: int = 2_000, vocabulary: int = 100_0
     seen = materialize(sample.mapInArrow(words, schema).groupBy("lang", "entry").agg(F.sum("n").alias("n")))
     parts = seen.mapInArrow(grams, schema).groupBy("lang", "entry").agg(F.sum("n").alias("n"))
 
-    def table(counts: DataFrame, least: int) -> dict[str, list[int]]:
-        wide = counts.groupBy("entry").agg(F.sum("n").alias("all"), *(
-            F.sum(F.when(F.col("lang") == k, F.col("n")).otherwise(0)).alias(f"l{i}") for i, k in enumerate(languages)))
-        top = wide.where(F.col("all") >= least).orderBy(F.desc("all"), "entry").limit(vocabulary)
-        return {r[0]: list(r[2:]) for r in top.collect()}
-
-    return LanguageModel(languages, table(seen, 3), table(parts, 3))
+    def table(counts: DataFrame, kind: Column, least: int) -> dict[str, list[int]]:
+        columns = [f"l{i}" for i in range(len(languages))]
+        wide = materialize(counts.groupBy("entry").agg(F.sum("n").alias("all"), *(
+            F.sum(F.when(F.col("lang") == k, F.col("n")).otherwise(0)).alias(c) for k, c in zip(languages, columns)))
+            .where(F.col("all") >= least).select(kind.alias("kind"), "entry", *columns))
+        top: dict[str, list[int]] = {}
+        for own, *totals in wide.groupBy("kind").agg(*map(F.sum, columns)).orderBy("kind").collect():
+            share = F.array_max(F.array(*(F.col(c) / float(max(1, n)) for c, n in zip(columns, totals))))
+            rows = wide.where(F.col("kind") == own).orderBy(share.desc(), "entry").limit(vocabulary).collect()
+            top.update((r[1], list(r[2:])) for r in rows)
+        return top
+
+    return LanguageModel(languages, table(seen, F.lit(0), 3), table(parts, F.char_length("entry"), 3))
 
 
 def _counted(counts: dict[str, Counter]) -> pa.RecordBatch:

@@ -132,6 +132,16 @@ def test_passages_equal_direct_search(spark, monkeypatch, at_once):
     assert decontamination.find_passages(docs, passages.limit(0)).where("contaminated").count() == 0
 
 
+def test_each_size_and_small_languages_keep_their_ngrams(spark):
+    rng = random.Random(3)
+    word = lambda letters: "".join(rng.choices(letters, k=6))
+    rows = [(" ".join(word("abcdef") for _ in range(400)), "large") for _ in range(60)] + [(" ".join(word("uvwxyz") for _ in range(400)), "small") for _ in range(3)]
+    grams = language.train(spark.createDataFrame(rows, "text string, lang string"), vocabulary=60).grams
+    sizes = Counter(map(len, grams))
+    assert [sizes[k] for k in range(2, 6)] == [60] * 4
+    assert all(any(len(g) == k and set(g) & set("uvwxyz") for g in grams) for k in range(1, 6))
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(2)
     stems = {"aa": ["kor", "vel", "tis", "mun"], "bb": ["sha", "omo", "lul", "iwe"], "cc": ["zzk", "ptr", "vrk", "çet"]}
