@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairlake.llm import decontamination, embeddings, language, licenses, mixing, personal, simhash, tokens, toxicity
+from fairlake.llm import decontamination, embeddings, language, licenses, mixing, personal, phrases, simhash, tokens, toxicity
 from fairlake.llm.common import held_out
 from fairlake.sources.catalog import shared_dir
 
@@ -84,3 +84,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which license notices each document holds."""
     return licenses.find_notices(_table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.mine_phrases(_table(spark, data_dir, "documents"))
