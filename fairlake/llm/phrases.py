@@ -22,7 +22,7 @@ UNKNOWN = "und"
 #: Words that a task counts before it builds automata from them.
 SHARD_WORDS = 1 << 20
 #: Bytes of text for each range of beginnings, which bounds what a task unites.
-RANGE_BYTES = 12 << 20
+RANGE_BYTES = 4 << 20
 #: Bytes of a text that are split into words at a time.
 SLICE = 4 << 20
 _BREAK = b"\xff"  # never part of UTF-8
