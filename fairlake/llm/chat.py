@@ -95,17 +95,16 @@ def paths(messages: DataFrame, best: int) -> DataFrame:
     reach = materialize(here.alias("h").join(known, F.expr("h.tree <=> k.tree AND h.parent = k.message"), "left").select(
         "h.tree", "h.message", "h.leaf", F.col("k.message").alias("up"), F.coalesce("h.score", F.lit(0.0)).alias("total"),
         F.lit(1).cast("long").alias("steps")))
-    jumps, climbing = [], None
-    while True:
-        now = reach.where("up IS NOT NULL").count()
-        if now in (0, climbing):  # what still climbs after a round in which nothing arrived runs in circles
-            break
-        climbing = now
-        jumps.append(reach.where("up IS NOT NULL").select("tree", "message", "up"))
-        reach = materialize(reach.alias("a").join(reach.alias("b"), F.expr("a.tree <=> b.tree AND a.up = b.message"), "left").select(
-            "a.tree", "a.message", "a.leaf", "b.up", (F.col("a.total") + F.coalesce("b.total", F.lit(0.0))).alias("total"),
-            (F.col("a.steps") + F.coalesce("b.steps", F.lit(0))).alias("steps")))
-    leaves = reach.where("leaf AND up IS NULL").withColumn("score", F.col("total") / F.col("steps"))
+    arrived, climbing = reach.where("up IS NULL"), reach.where("up IS NOT NULL")
+    jumps, before = [], None
+    while (now := climbing.count()) not in (0, before):  # what still climbs after a round in which nothing arrived runs in circles
+        before = now
+        jumps.append(climbing.select("tree", "message", "up"))
+        moved = materialize(climbing.alias("a").join(arrived.union(climbing).alias("b"), F.expr("a.tree <=> b.tree AND a.up = b.message")).select(
+            "a.tree", "a.message", "a.leaf", "b.up", (F.col("a.total") + F.col("b.total")).alias("total"),
+            (F.col("a.steps") + F.col("b.steps")).alias("steps")))
+        arrived, climbing = arrived.union(moved.where("up IS NULL")), moved.where("up IS NOT NULL")
+    leaves = arrived.where("leaf").withColumn("score", F.col("total") / F.col("steps"))
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "message"))
     found = leaves.withColumn("rank", rank).where(F.col("rank") <= best).select(
         "tree", F.col("message").alias("leaf"), "score", "message", F.col("steps").alias("place"))
