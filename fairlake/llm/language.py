@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 from fairlake.llm.common import map_rows, materialize, select_texts, slices
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_ASCII_LETTER = re.compile("[A-Za-z]")
 _WORDS = bytes(c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 #: Words whose scores a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 LONGEST = 5
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter; number signs like ½ and ² are not."""
+    return _ASCII_LETTER.search(text or "") is not None or any(map(str.isalpha, text or ""))
+
+
 def words_of(text: str | None) -> list[bytes]:
     """Lower-cased runs of letters; other non-ASCII characters stay part of a word."""
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(_WORDS).split()
@@ -83,7 +88,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """For each text the likeliest language and its share of the likelihood, between 0 and 1."""
-        split = [words_of(t) if self.languages and t and _LETTER.search(t) else None for t in texts]
+        split = [words_of(t) if self.languages and has_letter(t) else None for t in texts]
         new = set().union(*(s for s in split if s)).difference(self.seen)
         if new:
             self._learn(set().union(*(s for s in split if s)))

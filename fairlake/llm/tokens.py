@@ -22,7 +22,7 @@ from fairlake.llm.wavelet import WaveletMatrix
 #: Ids after which a shard is closed at the next document end.
 SHARD_IDS = 1 << 20
 #: Words whose ids a worker remembers.
-REMEMBERED = 900_000
+REMEMBERED = 400_000
 _SHARD = "part int, before long, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>, ranks array<binary>"
 
 
@@ -41,7 +41,8 @@ class WordEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.plain = Tokenizer.from_str(tokenizer_json)
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.normalizer = self.tokenizer.normalizer
         self.plain.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         size = self.tokenizer.get_vocab_size()

@@ -233,3 +233,8 @@ def test_shards_round_trip(spark, tmp_path, monkeypatch, file):
     empty = str(tmp_path / "empty")
     tokens.write_shards(docs.limit(0), empty, path, 2)
     assert tokens.document_index(spark, empty).count() == 0
+
+
+def test_number_signs_are_no_letters():
+    model = language.LanguageModel(["de", "en"], {"the": [0, 9]}, {"t": [1, 2]})
+    assert [lang for lang, _ in model.predict(["½ ²", "①", "", None, "the", "½ the"])] == ["und"] * 4 + ["en"] * 2
