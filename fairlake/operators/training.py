@@ -16,14 +16,13 @@ import random
 import time
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +75,11 @@ class ForestSettings:
     min_samples_leaf: int = 1
 
 
+def features_per_split(max_features: str, n_features: int) -> int:
+    """Features tried at each split: the floor of the square root or logarithm of their number, at least 1."""
+    return max(1, int({"sqrt": math.sqrt, "log2": math.log2}.get(max_features, int)(n_features)))
+
+
 def forest_params(s: ForestSettings, n_features: int) -> dict:
     """Map settings to MLlib.
 
@@ -83,16 +87,10 @@ def forest_params(s: ForestSettings, n_features: int) -> dict:
     MLlib has no minimum split size; a node needs ``min_samples_split`` rows to split, and each child at least
     ``min_samples_leaf``, so the closest constraint is ``max(leaf, ceil(split / 2))`` rows per child.
     """
-    if s.max_features == "sqrt":
-        k = max(1, int(math.sqrt(n_features)))
-    elif s.max_features == "log2":
-        k = max(1, int(math.log2(n_features)))
-    else:
-        k = n_features
     return {
         "numTrees": int(s.n_estimators),
         "maxDepth": int(s.max_depth),
-        "featureSubsetStrategy": str(k),
+        "featureSubsetStrategy": str(features_per_split(s.max_features, n_features)),
         "bootstrap": bool(s.bootstrap),
         "impurity": s.criterion,
         "minInstancesPerNode": int(max(s.min_samples_leaf, math.ceil(s.min_samples_split / 2))),
@@ -186,24 +184,13 @@ def fold_accuracy(model: PipelineModel, held_out: DataFrame, label: str) -> tupl
 
 
 def cross_validate(rows: DataFrame, features: Sequence[str], label: str, settings: ForestSettings, fold: str = "fold",
-                   weight: str | None = "weight", k: int = 5, seed: int = 42,
-                   parallel_folds: int = 1, fit_on: Column | None = None) -> list[tuple[int, int, float]]:
-    """Fit on k−1 folds and score the remaining one, for each fold: ``[(fold, rows, accuracy)]``.
-
-    With ``parallel_folds`` above 1 the folds are fitted as concurrent Spark jobs. ``fit_on`` restricts the rows that
-    the models are fitted on; whole folds are scored in any case.
-    """
-    fitted = rows if fit_on is None else rows.where(fit_on)
-
-    def one(f: int) -> tuple[int, int, float]:
-        model = fit_forest(fitted.where(F.col(fold) != f), features, label, settings, weight, seed)
-        n, acc = fold_accuracy(model, rows.where(F.col(fold) == f), label)
-        return f, n, acc
-
-    if parallel_folds <= 1:
-        return [one(f) for f in range(k)]
-    with ThreadPoolExecutor(max_workers=min(parallel_folds, k)) as pool:
-        return list(pool.map(one, range(k)))
+                   weight: str | None = "weight", k: int = 5, seed: int = 42) -> list[tuple[int, int, float]]:
+    """Fit on k−1 folds and score the remaining one, for each fold: ``[(fold, rows, accuracy)]``."""
+    out = []
+    for f in range(k):
+        model = fit_forest(rows.where(F.col(fold) != f), features, label, settings, weight, seed)
+        out.append((f, *fold_accuracy(model, rows.where(F.col(fold) == f), label)))
+    return out
 
 
 @dataclass
@@ -217,26 +204,6 @@ class Trial:
     error: str | None = None
 
 
-def search(rows: DataFrame, features: Sequence[str], label: str, settings: Sequence[ForestSettings],
-           fold: str = "fold", weight: str | None = "weight", k: int = 5, seed: int = 42,
-           parallelism: int = 4, parallel_folds: int = 1, fit_on: Column | None = None) -> list[Trial]:
-    """Score every setting by k-fold accuracy. Trials (and, with ``parallel_folds``, the folds of a trial) run
-    concurrently as separate Spark jobs; a trial that raises is recorded as FAILED with no score."""
-
-    def run(i: int, s: ForestSettings) -> Trial:
-        start = time.time()
-        try:
-            folds = cross_validate(rows, features, label, s, fold, weight, k, seed, parallel_folds, fit_on)
-            accs = [a for _, _, a in folds]
-            score_ = sum(accs) / len(accs)
-            return Trial(i, s, score_, "FINISHED", start, time.time())
-        except Exception as exc:  # a failed trial is logged, the search goes on
-            return Trial(i, s, None, "FAILED", start, time.time(), repr(exc))
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(lambda a: run(*a), enumerate(settings)))
-
-
 def best_trial(trials: Sequence[Trial]) -> Trial:
     """Highest cv_accuracy among finished trials; ties go to the lowest trial number."""
     done = [t for t in trials if t.status == "FINISHED" and t.cv_accuracy is not None]

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from fairlake.operators import sampling as S
 from fairlake.operators import training as T
+from fairlake.operators.forest_search import search_forests
 from fairlake.operators.steps import run_named_steps
 from fairlake.plans.census import (
     GOLD_COLUMNS,
@@ -39,6 +40,7 @@ from fairlake.plans.census import (
 from fairlake.plans.sampling import FOLDS, KEEP_FRACTION, SEED, high_income_women, holdout_split
 from fairlake.sources.catalog import LayerCatalog, shared_dir
 from fairlake.sources.deliveries import TRIAL_SCHEMA, read_code_books, read_trials
+from fairlake.sources.logs import SharedLog
 
 LABEL = "income"
 TRIALS = 20
@@ -47,8 +49,8 @@ VARIANTS = ("unbiased", "biased", "rebalanced")
 ROWS_PER_PARTITION = 25_000
 # Labelled rows that each cross-validation fit of a search learns from, drawn by label; whole folds are scored and the
 # best setting is refitted on all training rows.
-SEARCH_ROWS = 3_000
-# Concurrent trials of a search.
+SEARCH_ROWS = 5_000
+# Models fitted at the same time.
 PARALLELISM = 8
 EXPERIMENT_PREFIX = "/experiments/census/"
 
@@ -178,7 +180,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- searches --------------------------------------------------------------------------------------------------
 
 def tune_variant(spark: SparkSession, rows: DataFrame, variant: str, n_trials: int = TRIALS, seed: int = SEED,
-                 parallelism: int = PARALLELISM, search_rows: int = SEARCH_ROWS) -> tuple:
+                 search_rows: int = SEARCH_ROWS) -> tuple:
     """Seeded random search for one variant by 5-fold accuracy; refit and save the best.
 
     The fits of the search learn from about ``search_rows`` rows, drawn exactly and by label.
@@ -191,8 +193,7 @@ def tune_variant(spark: SparkSession, rows: DataFrame, variant: str, n_trials: i
     quotas = spark.createDataFrame([(k, math.ceil(n * share)) for k, n in sizes.items()], f"{LABEL} long, quota long")
     drawn = materialize(S.select_lowest(train, [LABEL], quotas, "row_id", f"search-{seed}", "in_search", len(sizes)))
     settings = T.draw_settings(n_trials, seed)
-    trials = T.search(drawn, GOLD_FEATURES, LABEL, settings, "fold", "weight", FOLDS, seed, parallelism,
-                      fit_on=F.col("in_search"))
+    trials = search_forests(drawn, GOLD_FEATURES, LABEL, settings, F.col("in_search"), "fold", "weight", FOLDS, seed)
     best = T.best_trial(trials)
     model, path = train_and_save(spark, train, best.settings, f"{variant}-best")
     drawn.unpersist()
@@ -325,12 +326,12 @@ def sex_flip_audit(spark: SparkSession, data_dir: str, variants: Sequence[str] =
 TRIAL_LOG = "trial_log"
 
 
-def _log(spark: SparkSession, cat: LayerCatalog, data_dir: str) -> DataFrame:
-    """The trial log table; created from the delivered log the first time."""
-    if not cat.exists("ml", TRIAL_LOG):
-        cat.create_layers(["ml"])
-        cat.write(read_trials(spark, data_dir), "ml", TRIAL_LOG)
-    return cat.table("ml", TRIAL_LOG)
+def trial_log(spark: SparkSession, cat: LayerCatalog, data_dir: str) -> SharedLog:
+    """The lake's trial log; it starts with the delivered trials."""
+    log = SharedLog(spark, f"{cat.root}/{cat.namespace('ml')}.db/{TRIAL_LOG}", TRIAL_SCHEMA)
+    if "delivered" not in log.additions():
+        log.add("delivered", read_trials(spark, data_dir))
+    return log
 
 
 def _utc(seconds: float) -> dt.datetime:
@@ -340,19 +341,18 @@ def _utc(seconds: float) -> dt.datetime:
 
 def append_trials(spark: SparkSession, cat: LayerCatalog, data_dir: str, variant: str, run_id: str,
                   trials: Sequence[T.Trial]) -> DataFrame:
-    """Append a search's trials under its experiment and run; entries already logged for the run are skipped,
-    so a retried append never duplicates them. Returns the rows of this run as logged."""
-    log = _log(spark, cat, data_dir)
-    last_uid = log.agg(F.max("trial_uid")).first()[0]
-    next_uid = 0 if last_uid is None else last_uid + 1
-    rows = [(next_uid + t.trial, experiment_name(variant), run_id, t.trial, t.settings.n_estimators,
-             t.settings.max_depth, t.settings.max_features, t.settings.bootstrap, t.settings.criterion,
-             t.settings.min_samples_split, t.settings.min_samples_leaf, t.cv_accuracy, t.status,
-             _utc(t.started_at), _utc(t.ended_at)) for t in trials]
-    new = spark.createDataFrame(rows, TRIAL_SCHEMA)
-    missing = new.join(log.select("run_id", "trial_number"), ["run_id", "trial_number"], "left_anti")
-    cat.append(missing.select(*TRIAL_SCHEMA.names), "ml", TRIAL_LOG)
-    return cat.table("ml", TRIAL_LOG).where(F.col("run_id") == run_id)
+    """Append a search's trials under its experiment and run, and return them as logged.
+
+    If the run is in the log already, nothing is added, so a retried append never duplicates trials.
+    """
+    log = trial_log(spark, cat, data_dir)
+    if run_id not in log.additions():
+        ids = log.claim(len(trials), log.rows().agg(F.coalesce(F.max("trial_uid"), F.lit(0))).first()[0])
+        rows = [(uid, experiment_name(variant), run_id, t.trial, t.settings.n_estimators, t.settings.max_depth, t.settings.max_features,
+                 t.settings.bootstrap, t.settings.criterion, t.settings.min_samples_split, t.settings.min_samples_leaf, t.cv_accuracy,
+                 t.status, _utc(t.started_at), _utc(t.ended_at)) for uid, t in zip(ids, trials)]
+        log.add(run_id, spark.createDataFrame(rows, TRIAL_SCHEMA).coalesce(1))
+    return log.rows(run_id)
 
 
 def append_trial_log(spark: SparkSession, data_dir: str, catalog: LayerCatalog | None = None,

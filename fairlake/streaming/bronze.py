@@ -77,7 +77,7 @@ def bronze_from_state(state: DataFrame) -> DataFrame:
 
 
 def current_state(spark: SparkSession, cat: LayerCatalog) -> DataFrame:
-    return cat.table("bronze", STATE_TABLE) if cat.exists("bronze", STATE_TABLE) else empty_state(spark)
+    return cat.table("bronze", STATE_TABLE) if cat.recover("bronze", STATE_TABLE) else empty_state(spark)
 
 
 def checkpoint_location(spark: SparkSession, name: str) -> str:

@@ -44,14 +44,14 @@ def source_catalog(spark: SparkSession, data_dir: str) -> LayerCatalog:
 
 
 def _processed(spark: SparkSession, cat: LayerCatalog) -> DataFrame:
-    if not cat.exists("bronze", PROCESSED_TABLE):
+    if not cat.recover("bronze", PROCESSED_TABLE):
         cat.write(spark.createDataFrame([], PROCESSED_SCHEMA), "bronze", PROCESSED_TABLE)
     return cat.table("bronze", PROCESSED_TABLE)
 
 
 def _replace_rows(cat: LayerCatalog, layer: str, table: str, touched: DataFrame, rebuilt: DataFrame) -> None:
     """Swap in a table whose touched persons are replaced by their rebuilt rows."""
-    if cat.exists(layer, table):
+    if cat.recover(layer, table):
         kept = cat.table(layer, table).join(touched, "row_id", "left_anti")
         rebuilt = kept.unionByName(rebuilt.select(*kept.columns))
     cat.write(rebuilt, layer, table)
@@ -102,6 +102,6 @@ def incremental_layer_refresh(spark: SparkSession, data_dir: str, catalog: Layer
 def _counts_after(spark: SparkSession, cat: LayerCatalog) -> DataFrame:
     for layer in ("bronze", "silver", "gold"):
         for table in (TABLE, BIASED_TABLE):
-            if not cat.exists(layer, table):
+            if not cat.recover(layer, table):
                 return spark.createDataFrame([], "layer string, variant string, rows long")
     return layer_counts(cat)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fairlake.functions.labels import normalized_label, repaired_label
 from fairlake.operators import evaluation as V
 from fairlake.operators import training as T
+from fairlake.operators.forest_search import search_forests
 from fairlake.plans import census
 
 # Person rows made up for the test: (row_id, workclass, occupation, native_country, race, sex, income)
@@ -153,7 +155,7 @@ def test_search_refit_and_roundtrip(spark, tmp_path):
         rows.append((i, a, b, int(a > 0.5) if rng.random() > 0.05 else int(a <= 0.5), i % 3, 1.0))
     df = spark.createDataFrame(rows, "row_id long, a double, b double, y long, fold long, weight double")
     settings = [T.ForestSettings(10, 3), T.ForestSettings(10, 1, "log2", False, "entropy", 2, 1)]
-    trials = T.search(df, ["a", "b"], "y", settings, "fold", "weight", k=3, parallelism=2)
+    trials = search_forests(df, ["a", "b"], "y", settings, F.lit(True), k=3)
     assert [t.status for t in trials] == ["FINISHED", "FINISHED"]
     best = T.best_trial(trials)
     assert all(0 <= t.cv_accuracy <= 1 for t in trials) and best.cv_accuracy >= 0.8

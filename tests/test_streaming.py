@@ -110,3 +110,17 @@ def test_a_stopped_stream_resumes_in_a_new_session(spark, sf001, monkeypatch, jo
     with pytest.raises(ValueError):
         job(spark, landing, _catalog(spark, f"other_{job.__name__}"), checkpoint=checkpoint)
     assert_same_rows(job(spark, landing, cat, checkpoint=checkpoint), duck(sf001), sql)
+
+
+def test_the_refresh_goes_on_in_a_new_session(spark, sf001, monkeypatch):
+    cat = _catalog(spark, "new_session")
+    incremental.incremental_layer_refresh(spark, sf001, cat, max_files=60)
+    seen = []
+    merge = incremental.merge_lines
+    monkeypatch.setattr(incremental, "merge_lines", lambda state, lines: seen.append(lines.count()) or merge(state, lines))
+    for layer in ("bronze", "silver", "gold"):
+        _forget_tables(spark, cat, layer)
+    final = incremental.incremental_layer_refresh(spark, sf001, cat)
+    assert_same_rows(final, duck(sf001), census.CENSUS_LAYERS_REFRESH_SQL)
+    everything = sum(spark.read.parquet(f"{sf001}/{t}.parquet").count() for t in ("census_features", "census_labels"))
+    assert 0 < seen[0] < everything

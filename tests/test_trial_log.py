@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from fairlake.operators import training as T
 from fairlake.plans import experiments
 from fairlake.sources.catalog import LayerCatalog
+from fairlake.sources.logs import SharedLog
 
 
 def test_append_is_idempotent(spark, sf0001):
@@ -15,12 +17,12 @@ def test_append_is_idempotent(spark, sf0001):
     # trial results made up for the test; no model is fitted
     trials = [T.Trial(i, s, 0.5 + i / 100, "FINISHED", now + i, now + i + 1) for i, s in enumerate(T.draw_settings(3, 7))]
     trials.append(T.Trial(3, T.ForestSettings(), None, "FAILED", now, now + 0.5, "boom"))
-    before = experiments._log(spark, cat, sf0001)
-    earlier = sorted(tuple(r) for r in before.collect())
+    log = experiments.trial_log(spark, cat, sf0001)
+    earlier = sorted(tuple(r) for r in log.rows().collect())
     first = experiments.append_trials(spark, cat, sf0001, "biased", "r" * 32, trials).collect()
     again = experiments.append_trials(spark, cat, sf0001, "biased", "r" * 32, trials).collect()
     assert sorted(first) == sorted(again) and len(first) == 4
-    log = cat.table("ml", experiments.TRIAL_LOG)
+    log = log.rows()
     assert log.count() == len(earlier) + 4
     old_uids = {r[0] for r in earlier}
     assert not old_uids & {r.trial_uid for r in first}
@@ -29,3 +31,35 @@ def test_append_is_idempotent(spark, sf0001):
     assert len(failed) == 1 and failed[0].cv_accuracy is None
     assert all(r.started_at <= r.ended_at for r in first)
     assert sorted(tuple(r) for r in log.where(log.run_id != "r" * 32).collect()) == earlier
+
+
+def test_sessions_share_the_log_and_never_an_id(spark, sf0001, tmp_path):
+    # trial results made up for the test
+    trials = [T.Trial(i, s, 0.5, "FINISHED", 1.0, 2.0) for i, s in enumerate(T.draw_settings(130, 7))]
+    delivered = experiments.read_trials(spark, sf0001).count()
+
+    def session(i: int) -> list:
+        own = spark.newSession()
+        return experiments.append_trials(own, LayerCatalog(own, str(tmp_path)), sf0001, "biased", f"run{i}", trials).collect()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        added = list(pool.map(session, range(6)))
+    later = spark.newSession()
+    rows = experiments.trial_log(later, LayerCatalog(later, str(tmp_path)), sf0001).rows().collect()
+    assert len(rows) == delivered + 6 * len(trials)
+    assert sorted(r for rows_ in added for r in rows_) == sorted(r for r in rows if r["run_id"].startswith("run"))
+    new = [r["trial_uid"] for r in rows if r["run_id"].startswith("run")]
+    assert len(set(new)) == len(new) and not set(new) & {r["trial_uid"] for r in rows if not r["run_id"].startswith("run")}
+
+
+def test_an_unfinished_addition_does_not_count(spark, tmp_path):
+    log = SharedLog(spark, str(tmp_path), spark.range(1).schema)
+    assert log.rows().count() == 0
+    log.add("a", spark.range(3))
+    log.add("a", spark.range(3))
+    broken = tmp_path / "rows" / "b" / "first"
+    spark.range(5).write.parquet(str(broken))
+    (broken / "_SUCCESS").unlink()
+    assert log.rows().count() == 3 and log.rows("b").count() == 0
+    log.add("b", spark.range(7))
+    assert log.rows().count() == 10
