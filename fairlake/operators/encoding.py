@@ -8,6 +8,7 @@ join, no shuffle. A larger code book is joined instead.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from itertools import chain
 
@@ -53,3 +54,21 @@ def unknown_values(df: DataFrame, code_books: DataFrame, columns: Sequence[str])
     )
     keys = code_books.select("column_name", F.col("raw_value").alias("value"))
     return long.join(keys, ["column_name", "value"], "left_anti")
+
+
+def nearest_entries(values: DataFrame, code_books: DataFrame, most: int = 2) -> DataFrame:
+    """For each ``column_name, value`` the code-book values of its column that differ in the fewest characters.
+
+    Case (A-Z) and outer spaces don't count. Adds ``distance``, ``proposals`` in byte order, and their ``code`` if they share
+    one. Where the distance exceeds ``most`` there is no proposal.
+    """
+    def plain(c: str):
+        return F.translate(F.trim(c), string.ascii_uppercase, string.ascii_lowercase)
+
+    distance = F.levenshtein(plain("value"), plain("raw_value"), most)  # -1 beyond ``most``
+    near = values.join(code_books.select("column_name", "raw_value", "code"), "column_name", "left").withColumn(
+        "__e", F.when(distance >= 0, F.struct(distance.cast("long").alias("distance"), "raw_value", "code")))
+    best = near.groupBy(*values.columns).agg(F.min("__e.distance").alias("distance"), F.array_sort(F.collect_list("__e")).alias("__e")).withColumn(
+        "__e", F.filter("__e", lambda e: e["distance"] == F.col("distance")))
+    codes = F.array_distinct(F.col("__e.code"))
+    return best.select(*values.columns, "distance", F.col("__e.raw_value").alias("proposals"), F.when(F.size(codes) == 1, F.try_element_at(codes, F.lit(1))).alias("code"))

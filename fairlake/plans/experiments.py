@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from fairlake.operators import sampling as S
 from fairlake.operators import training as T
+from fairlake.operators.deliveries import one_line_per_key
+from fairlake.operators.explaining import explain
 from fairlake.operators.forest_search import search_forests
 from fairlake.operators.steps import run_named_steps
 from fairlake.plans.census import (
@@ -39,7 +41,7 @@ from fairlake.plans.census import (
 )
 from fairlake.plans.sampling import FOLDS, KEEP_FRACTION, SEED, high_income_women, holdout_split
 from fairlake.sources.catalog import LayerCatalog, shared_dir
-from fairlake.sources.deliveries import TRIAL_SCHEMA, read_code_books, read_trials
+from fairlake.sources.deliveries import TRIAL_SCHEMA, read_code_books, read_labels, read_trials
 from fairlake.sources.logs import SharedLog
 
 LABEL = "income"
@@ -177,6 +179,34 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
                                                "probability_before", "probability_after")
 
 
+def explain_predictions(spark: SparkSession, data_dir: str, settings: T.ForestSettings = T.ForestSettings()) -> DataFrame:
+    """How much each feature, sex included, raised or lowered every test row's probability of a high income.
+
+    ``base`` is the forest's value when no feature is known; it and the ten contributions add up to the probability.
+    """
+    rows = materialize(gold_with_split(spark, data_dir))
+    _, path = train_and_save(spark, variant_train_rows(rows, "unbiased"), settings, "explained")
+    return explain(path, test_rows(rows), GOLD_FEATURES)
+
+
+def suspect_labels(spark: SparkSession, data_dir: str, least: float = 0.2, settings: T.ForestSettings = T.ForestSettings()) -> DataFrame:
+    """People whose recorded income a forest that never saw them finds less likely than ``least``.
+
+    ``delivered`` is the label as it came, since high incomes in unusual spellings count as low ones.
+    """
+    rows = materialize(gold_with_split(spark, data_dir).where(_no_null_features()))
+    out = None
+    for fold in range(FOLDS):
+        train = S.with_weights(rows.where(F.col("fold") != fold), [LABEL], "weight", 2)
+        model = T.fit_forest(train, GOLD_FEATURES, LABEL, settings, "weight", SEED)
+        part = T.score(model, rows.where(F.col("fold") == fold), ["row_id", LABEL])
+        out = part if out is None else out.unionByName(part)
+    confidence = F.when(F.col(LABEL) == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+    doubted = out.select("row_id", LABEL, confidence.alias("confidence")).where(F.col("confidence") < least)
+    delivered = one_line_per_key(read_labels(spark, data_dir).select("row_id", F.col("income").alias("delivered")))
+    return doubted.join(delivered, "row_id", "left").select("row_id", LABEL, "confidence", "delivered")
+
+
 # --- searches --------------------------------------------------------------------------------------------------
 
 def tune_variant(spark: SparkSession, rows: DataFrame, variant: str, n_trials: int = TRIALS, seed: int = SEED,

@@ -9,12 +9,15 @@ two variants separately, so both come out of one pass.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairlake.functions.labels import normalized_label, repaired_label
 from fairlake.operators.deliveries import latest_version, one_line_per_key
-from fairlake.operators.encoding import unknown_values
+from fairlake.operators.encoding import nearest_entries, unknown_values
 from fairlake.operators.profiling import (
     approx_distinct_by_group,
     category_domains as domains_of,
@@ -213,6 +216,22 @@ def unknown_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_values(census_silver(spark, data_dir), read_code_books(spark, data_dir), CODED_COLUMNS)
 
 
+def propose_category_codes(spark: SparkSession, data_dir: str, most: int = 2) -> DataFrame:
+    """Unknown category values with the code-book values they may stand for, and how many people each alone keeps out.
+
+    ``only_obstacle`` counts the rows whose other features can all be used for training.
+    """
+    books = read_code_books(spark, data_dir)
+    raw = {f"raw_{c}": F.col(c) for c in CODED_COLUMNS}
+    gold = run_named_steps(census_silver(spark, data_dir).withColumns(raw), gold_steps(books))
+    gaps = functools.reduce(operator.add, (F.col(c).isNull().cast("int") for c in GOLD_FEATURES))
+    unknown = F.filter(F.array(*(F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNull(), F.col(f"raw_{c}")).alias("value")) for c in CODED_COLUMNS)),
+                       lambda v: v["value"].isNotNull())
+    values = gold.select(F.explode(unknown).alias("v"), gaps.alias("gaps")).groupBy("v.column_name", "v.value").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("gaps") == 1).alias("only_obstacle"))
+    return nearest_entries(values, books, most).select("column_name", "value", "rows", "only_obstacle", "distance", "proposals", "code")
+
+
 def gold_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULLs per gold column in both variants (22 rows), from one aggregation over gold with the biased flag."""
     bronze = census_bronze(spark, data_dir).withColumn("in_biased", in_biased())

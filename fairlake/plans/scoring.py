@@ -21,6 +21,7 @@ from fairlake.operators.evaluation import (
     roc_auc,
     threshold_sweep,
 )
+from fairlake.operators.intervals import gap_intervals
 from fairlake.plans.census import GOLD_FEATURES, SILVER_ROWS_SQL, census_silver
 from fairlake.sources.deliveries import read_features, read_scored_rows
 
@@ -48,6 +49,11 @@ def accuracy_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy(_scores(spark, data_dir), RUN_VARIANT).select("run_id", "variant", "rows", "correct", "accuracy")
 
 
+def fairness_gap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's gaps between women and men, with 95% confidence intervals that tell unfairness from chance."""
+    return gap_intervals(_scores(spark, data_dir), RUN_VARIANT)
+
+
 def confusion_matrix_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's four confusion cells, empty cells as 0."""
     return confusion_matrix(_scores(spark, data_dir), RUN)
