@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
 
-from fairlake.plans import census, profiles
+from fairlake.operators import training as T
+from fairlake.operators.deliveries import latest_version
+from fairlake.plans import census, experiments, profiles
 from fairlake.sources.catalog import LayerCatalog
-from fairlake.streaming import bronze, incremental, monitors
+from fairlake.streaming import bronze, incremental, monitors, person_scores
 from tests.conftest import assert_same_rows, duck
 
 
@@ -29,7 +32,7 @@ def _split_deliveries(spark, src, parts=4):
         files = sorted(set(table.column("source_file").to_pylist()))
         for i in range(parts):
             chunk = files[i::parts]
-            pq.write_table(table.filter(pc.is_in(table.column("source_file"), value_set=pa.array(chunk))),
+            pq.write_table(table.filter(pc.is_in(table.column("source_file"), value_set=pa.array(chunk, pa.string()))),
                            os.path.join(landing, f"{name}_{i}.parquet"))
     return landing
 
@@ -114,7 +117,7 @@ def test_a_stopped_stream_resumes_in_a_new_session(spark, sf001, monkeypatch, jo
 
 def test_the_refresh_goes_on_in_a_new_session(spark, sf001, monkeypatch):
     cat = _catalog(spark, "new_session")
-    incremental.incremental_layer_refresh(spark, sf001, cat, max_files=60)
+    incremental.incremental_layer_refresh(spark, sf001, cat, max_files=10)
     seen = []
     merge = incremental.merge_lines
     monkeypatch.setattr(incremental, "merge_lines", lambda state, lines: seen.append(lines.count()) or merge(state, lines))
@@ -124,3 +127,26 @@ def test_the_refresh_goes_on_in_a_new_session(spark, sf001, monkeypatch):
     assert_same_rows(final, duck(sf001), census.CENSUS_LAYERS_REFRESH_SQL)
     everything = sum(spark.read.parquet(f"{sf001}/{t}.parquet").count() for t in ("census_features", "census_labels"))
     assert 0 < seen[0] < everything
+
+
+def test_person_scores_follow_the_latest_records(spark, sf0001, monkeypatch):
+    """In two runs, the second in a new session, the table ends as if everyone's latest line were scored at once."""
+    _, path, _ = experiments.train_forest_model(spark, sf0001, T.ForestSettings(10, 5))
+    parts, landing = _split_deliveries(spark, sf0001), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = sorted(f for f in os.listdir(parts) if "features" in f)
+    shutil.copy(f"{sf0001}/code_books.parquet", landing)
+    checkpoint = bronze.checkpoint_location(spark, "scores")
+    monkeypatch.setattr(person_scores, "checkpoint_location", lambda *_: checkpoint)
+    cat = _catalog(spark, "scores")
+    for given, names in ((None, files[2:]), (checkpoint, files[:2])):
+        for name in names:
+            os.link(f"{parts}/{name}", f"{landing}/{name}")
+        got = person_scores.stream_person_scores(spark, landing, cat, given, 1, path).collect()
+        _forget_tables(spark, cat, "ml")
+    lines = spark.read.parquet(f"{sf0001}/census_features.parquet")
+    newest = {r["row_id"]: r["received_at"] for r in latest_version(lines.select("row_id", "received_at")).collect()}
+    assert {r["row_id"]: r["received_at"] for r in got} == newest and len(got) == len(newest)
+    at_once = {r["row_id"]: (r["prediction"], r["probability"]) for r in experiments.batch_predict(spark, sf0001, path).collect()}
+    scored = {r["row_id"]: (r["prediction"], r["probability"]) for r in got}
+    assert {k: scored[k] for k in at_once if k in scored} == {k: v for k, v in at_once.items() if k in scored}
+    assert all(v == (None, None) for k, v in scored.items() if k not in at_once)
