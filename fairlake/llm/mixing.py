@@ -16,10 +16,15 @@ from fairlake.llm.common import materialize
 BROADCAST_SOURCES = 2_000
 #: Parts into which each source is dealt for the join with a longer table of rates.
 SALTS = 64
-#: Rates above this are split into a whole number and a remainder, of which only the remainder is drawn.
+#: Rates above this are drawn in equal parts, as their sum has the same distribution.
 DRAWN_RATE = 500
 
 
+def _uniform(hashed: Column) -> Column:
+    """A number between 0 and 1 from a 64-bit hash."""
+    return (F.shiftrightunsigned(hashed, 11).cast("double") + 0.5) / float(1 << 53)
+
+
 def _distribution(rate: Column) -> Column:
     """P(count <= k) for k = 0, 1, ... until it is 1 in double precision."""
     last = F.ceil(rate + 12 * F.sqrt(rate) + 24).cast("int")
@@ -50,21 +55,26 @@ def mix(docs: DataFrame, weights: DataFrame, seed: int = 42, broadcast_sources:
                        .select("_source", "weight", "chars"))
     chars, weight, count = held.agg(F.sum("chars"), F.sum("weight"), F.count("*")).first()
     rate = F.col("weight") / F.lit(weight or 1.0) * F.lit(chars or 0) / F.col("chars")
-    whole = F.when(rate > DRAWN_RATE, F.floor(rate) - DRAWN_RATE // 2).otherwise(0)
-    rates = held.select("_source", whole.cast("int").alias("_whole"), _distribution(rate - whole).alias("_below"))
-    # drawn before the join, so that a text is hashed once and not for each step of the distribution
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11).cast("double") + 0.5) / float(1 << 53)
-    drawn = docs.withColumn("_draw", draw)
-    same = F.col("source").eqNullSafe(F.col("_source"))
+    parts = F.greatest(F.lit(1), F.ceil(rate / DRAWN_RATE)).cast("int")
+    rates = held.select("_source", parts.alias("_parts"), _distribution(rate / parts).alias("_below"))
+    # hashed before the join, so that a text is hashed once and not for each step of the distribution
+    drawn = docs.select(F.col("source").alias("_of"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("_hash"), F.struct("*").alias("_doc"))
+    same = F.col("_of").eqNullSafe(F.col("_source"))
     if count <= broadcast_sources:
         dealt = drawn.join(F.broadcast(rates), same)
     else:
-        salted = drawn.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "text"), F.lit(SALTS)).cast("int"))
+        salted = drawn.withColumn("_salt", F.pmod("_hash", F.lit(SALTS)).cast("int"))
         dealt = salted.join(rates.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))),
                             same & (F.col("_salt") == F.col("_part")))
-    copies = F.col("_whole") + F.size(F.filter("_below", lambda below: below < F.col("_draw")))
+
+    def count_at(hashed: Column) -> Column:
+        return F.size(F.filter("_below", lambda below: below < _uniform(hashed)))
+
+    more = F.aggregate(F.sequence(F.lit(2), "_parts"), F.lit(0), lambda total, part: total + count_at(F.xxhash64("_hash", part)))
+    chosen = dealt.select("_doc", (count_at(F.col("_hash")) + F.when(F.col("_parts") > 1, more).otherwise(0)).alias("_copies")).where("_copies > 0")
+    if count > broadcast_sources:  # rows that a shuffle deals out again must keep their numbers
+        chosen = materialize(chosen)
     order = F.xxhash64(F.lit(seed + 1), "_row", "_copy")
-    return (dealt.withColumn("_copies", copies).where("_copies > 0")
-            .withColumn("_row", F.monotonically_increasing_id())
+    return (chosen.withColumn("_row", F.monotonically_increasing_id())
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").select(*docs.columns))
+            .select("_doc", order.alias("_order")).repartition("_order").sortWithinPartitions("_order").select("_doc.*"))

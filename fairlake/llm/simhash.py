@@ -136,5 +136,5 @@ def keep_one_each(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     best = (_grouped(docs, words, max_bits).groupBy("root")
             .agg(F.min(F.struct(F.col("doc_id").isNull(), key(), F.col("text_hash").alias("_hash"))).alias("b"))
             .select("b._id", "b._hash"))
-    rows = docs.select("*", key(), F.xxhash64("text").alias("_hash")).dropDuplicates(["_id", "_hash"])
-    return rows.join(best, ["_id", "_hash"], "left_semi").select(*docs.columns)
+    rows = docs.select(key(), F.xxhash64("text").alias("_hash"), F.struct("*").alias("_doc")).dropDuplicates(["_id", "_hash"])
+    return rows.join(best, ["_id", "_hash"], "left_semi").select("_doc.*")

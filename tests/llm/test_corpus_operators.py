@@ -238,3 +238,20 @@ def test_shards_round_trip(spark, tmp_path, monkeypatch, file):
 def test_number_signs_are_no_letters():
     model = language.LanguageModel(["de", "en"], {"the": [0, 9]}, {"t": [1, 2]})
     assert [lang for lang, _ in model.predict(["½ ²", "①", "", None, "the", "½ the"])] == ["und"] * 4 + ["en"] * 2
+
+
+def test_high_rates_keep_the_distribution_and_any_columns(spark):
+    """Counts at a rate of 2000 vary as a Poisson distribution's do; columns named like the operators' own stay as they are."""
+    schema = "doc_id long, text string, source string, _row long, _copy string, _id long, _hash string, _doc string, _order int"
+    rows = [(i, "ab", "small", i, f"c{i}", -i, "h", None, 7) for i in range(300)] + [(1000, "x" * 2 * 300 * 1999, "big", 1, "c", 2, "h", "d", 8)]
+    docs = spark.createDataFrame(rows, schema)
+    weights = spark.createDataFrame([("small", 1.0), ("big", 1e-9)], "source string, weight double")
+    copies = mixing.mix(docs, weights)
+    assert copies.schema == docs.schema
+    grouped = copies.groupBy(*docs.columns).count().collect()
+    assert {tuple(r)[:-1] for r in grouped} == set(rows[:300])
+    counts = np.array([r["count"] for r in grouped])
+    assert abs(counts.mean() - 2000) < 5 * (2000 / 300) ** 0.5
+    assert 0.65 < counts.var() / 2000 < 1.4
+    kept = simhash.keep_one_each(docs, 4, 4)
+    assert kept.schema == docs.schema and {tuple(r) for r in kept.collect()} == {rows[0], rows[-1]}
