@@ -236,7 +236,7 @@ def test_shards_round_trip(spark, tmp_path, monkeypatch, file):
 
 
 def test_number_signs_are_no_letters():
-    model = language.LanguageModel(["de", "en"], {"the": [0, 9]}, {"t": [1, 2]})
+    model = language.LanguageModel(["de", "en"], {"the": [0, 9], "der": [9, 0]}, {"t": [1, 2]})
     assert [lang for lang, _ in model.predict(["½ ²", "①", "", None, "the", "½ the"])] == ["und"] * 4 + ["en"] * 2
 
 
