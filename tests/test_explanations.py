@@ -13,6 +13,7 @@ from fairlake.operators import training as T
 from fairlake.operators.encoding import nearest_entries
 from fairlake.operators.explaining import explain, tree_nodes
 from fairlake.operators.intervals import gap_intervals
+from fairlake.plans import experiments, profiles
 
 NAMES = ["a", "b", "c", "d"]
 
@@ -114,3 +115,17 @@ def test_proposals_equal_a_full_search(spark):
         chosen = [(v, code) for d, v, code in sorted(near) if d == least]
         codes = {code for _, code in chosen}
         assert (r["distance"], r["proposals"], r["code"]) == (least, [v for v, _ in chosen], codes.pop() if len(codes) == 1 else None)
+
+
+def test_every_unknown_category_gets_a_row(spark, sf0001):
+    got = profiles.propose_category_codes(spark, sf0001).collect()
+    unknown = profiles.unknown_category_values(spark, sf0001).collect()
+    assert sorted((r["column_name"], r["value"], r["rows"]) for r in got) == sorted((r["column_name"], r["value"], r["rows"]) for r in unknown)
+    assert all(0 <= r["only_obstacle"] <= r["rows"] for r in got) and any(r["distance"] == 0 for r in got)
+
+
+def test_doubted_labels_come_from_models_that_never_saw_them(spark, sf0001):
+    got = experiments.suspect_labels(spark, sf0001, 0.3, T.ForestSettings(10, 5)).collect()
+    rows = {r["row_id"]: r["income"] for r in experiments.gold_with_split(spark, sf0001).select("row_id", "income").collect()}
+    assert got and len({r["row_id"] for r in got}) == len(got)
+    assert all(0 <= r["confidence"] < 0.3 and rows[r["row_id"]] == r["income"] for r in got)
