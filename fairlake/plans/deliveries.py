@@ -62,10 +62,14 @@ def update_where(cat: LayerCatalog, layer: str, table: str, column: str, value:
     """``UPDATE table SET column = value WHERE where`` on a Parquet table, by a staged copy and a swap.
 
     Rows where the predicate is false or NULL keep their value. The new version is written beside the old one
-    and the catalog entry is swapped only after the write succeeded.
+    and the catalog entry is swapped only after the write succeeded. Of a table stored by ranges of ``row_id``, only
+    ranges with a row to update are rewritten.
     """
-    current = cat.table(layer, table)
+    ranges = cat.ranges_of(cat.table(layer, table).where(where)) if cat.by_range(layer, table) else None
+    current = cat.table(layer, table, ranges)
     updated = current.withColumn(column, F.when(F.coalesce(where, F.lit(False)), value).otherwise(F.col(column)))
+    if ranges is not None:
+        return cat.write_ranges(updated, layer, table, ranges) if ranges else current
     return cat.write(updated.select(*current.columns), layer, table)
 
 
@@ -77,7 +81,7 @@ def repair_income_labels(spark: SparkSession, data_dir: str, catalog: LayerCatal
     cat = catalog or LayerCatalog(spark)
     cat.create_layers(["bronze"])
     raw = one_line_per_key(read_labels(spark, data_dir).select("row_id", "income"))
-    cat.write(raw, "bronze", LABEL_TABLE)
+    cat.write_ranges(raw, "bronze", LABEL_TABLE)
     stored = update_where(cat, "bronze", LABEL_TABLE, "income", repaired_label("income"), needs_repair("income"))
     delivered = raw.withColumnRenamed("income", "income_raw")
     return delivered.join(stored, "row_id").select(

@@ -6,9 +6,9 @@ and a label line sets the repaired income. The merge is idempotent (re-applying
 unchanged), so a batch that is replayed after a restart cannot double-count, and the file source's checkpoint
 guarantees no file is lost or read twice in normal operation.
 
-Without a transactional table format the merge rewrites the state as a new version and swaps it in (see
-:class:`~fairlake.sources.catalog.LayerCatalog`). The join that applies a batch is keyed by ``row_id`` on both
-sides, so it is an ordinary shuffle join with no hot key.
+The state and the bronze table are stored by ranges of ``row_id`` (see
+:class:`~fairlake.sources.catalog.LayerCatalog`), so a batch reads and rewrites only the ranges that hold its rows.
+The join that applies a batch is keyed by ``row_id`` on both sides, so it is an ordinary shuffle join with no hot key.
 """
 
 from __future__ import annotations
@@ -76,8 +76,9 @@ def bronze_from_state(state: DataFrame) -> DataFrame:
     return state.select(*BRONZE_COLUMNS)
 
 
-def current_state(spark: SparkSession, cat: LayerCatalog) -> DataFrame:
-    return cat.table("bronze", STATE_TABLE) if cat.recover("bronze", STATE_TABLE) else empty_state(spark)
+def current_state(spark: SparkSession, cat: LayerCatalog, ranges: list[int] | None = None) -> DataFrame:
+    """The bronze state, or its rows in some ranges of ``row_id``."""
+    return cat.table("bronze", STATE_TABLE, ranges) if cat.recover("bronze", STATE_TABLE) else empty_state(spark)
 
 
 def checkpoint_location(spark: SparkSession, name: str) -> str:
@@ -102,22 +103,27 @@ def upsert_bronze_from_stream(spark: SparkSession, data_dir: str, catalog: Layer
 
     A new stream (no ``checkpoint``) starts from an empty state; passing the checkpoint of a stopped stream
     resumes it on the state it left. ``on_batch(state_before, state_after, batch, batch_id)`` may maintain
-    derived tables from the same batch; it runs before the state is written, so a derived table written first
+    derived tables from the same batch and gets the state of the ranges that the batch touches; it runs before the state is written, so a derived table written first
     and tagged with the batch id survives a stop between the two writes. Returns the bronze table as it stands
     after the last batch.
     """
     cat = catalog or LayerCatalog(spark)
+    full = VARIANT_TABLES["full"]
     start_or_resume(cat, "bronze", STATE_TABLE, empty_state(spark), checkpoint)
+    start_or_resume(cat, "bronze", full, bronze_from_state(empty_state(spark)), checkpoint)
     lines = delivery_lines(stream_table(spark, data_dir, "census_features", FEATURE_SCHEMA, max_files_per_trigger),
                            stream_table(spark, data_dir, "census_labels", LABEL_SCHEMA, max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        before = current_state(spark, cat)
+        ranges = cat.ranges_of(batch)
+        before = current_state(spark, cat, ranges)
         merged = merge_lines(before, batch)
         if on_batch is not None:
             on_batch(before, merged, batch, batch_id)
-        after = cat.write(merged, "bronze", STATE_TABLE)
-        cat.write(bronze_from_state(after), "bronze", VARIANT_TABLES["full"])
+        cat.write_ranges(merged, "bronze", STATE_TABLE, ranges)
+        cat.write_ranges(bronze_from_state(current_state(spark, cat, ranges)), "bronze", full, ranges)
+        for table in (STATE_TABLE, full):
+            cat.drop_replaced("bronze", table)
 
     query = (lines.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint or checkpoint_location(spark, "bronze-upsert"))

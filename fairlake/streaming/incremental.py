@@ -2,9 +2,10 @@
 
 A run takes the delivery files (``source_file`` values) that no earlier run recorded, merges their lines into the
 bronze state exactly as the streaming upsert does, and then updates each layer table only for the persons those
-lines touched: their old rows are removed (anti-join on ``row_id``) and their rebuilt rows added. Untouched rows
-are carried over, never recomputed. The files are recorded last, so a run stopped midway is simply repeated: the
-merge is idempotent, and the layers are rebuilt for the same touched persons.
+lines touched: their old rows are removed (anti-join on ``row_id``) and their rebuilt rows added. The tables are stored
+by ranges of ``row_id``, and ranges without a touched person are neither read nor rewritten. The files are recorded
+last, so a run stopped midway is simply repeated: the merge is idempotent, and the layers are rebuilt for the same
+touched persons.
 """
 
 from __future__ import annotations
@@ -49,12 +50,12 @@ def _processed(spark: SparkSession, cat: LayerCatalog) -> DataFrame:
     return cat.table("bronze", PROCESSED_TABLE)
 
 
-def _replace_rows(cat: LayerCatalog, layer: str, table: str, touched: DataFrame, rebuilt: DataFrame) -> None:
-    """Swap in a table whose touched persons are replaced by their rebuilt rows."""
+def _replace_rows(cat: LayerCatalog, layer: str, table: str, touched: DataFrame, ranges: list[int], rebuilt: DataFrame) -> None:
+    """Replace the touched persons, who lie in ``ranges``, by their rebuilt rows."""
     if cat.recover(layer, table):
-        kept = cat.table(layer, table).join(touched, "row_id", "left_anti")
+        kept = cat.table(layer, table, ranges).join(touched, "row_id", "left_anti")
         rebuilt = kept.unionByName(rebuilt.select(*kept.columns))
-    cat.write(rebuilt, layer, table)
+    cat.write_ranges(rebuilt, layer, table, ranges)
 
 
 def incremental_layer_refresh(spark: SparkSession, data_dir: str, catalog: LayerCatalog | None = None,
@@ -84,15 +85,16 @@ def incremental_layer_refresh(spark: SparkSession, data_dir: str, catalog: Layer
     lines = delivery_lines(f_lines.drop("__source"), l_lines.drop("__source"))
     touched = lines.select("row_id").distinct()
 
-    state = cat.write(merge_lines(current_state(spark, cat), lines), "bronze", STATE_TABLE)
-    bronze_touched = bronze_from_state(state.join(touched, "row_id"))
+    ranges = cat.ranges_of(touched)
+    cat.write_ranges(merge_lines(current_state(spark, cat, ranges), lines), "bronze", STATE_TABLE, ranges)
+    bronze_touched = bronze_from_state(current_state(spark, cat, ranges).join(touched, "row_id"))
     code_books = read_code_books(spark, data_dir)
-    _replace_rows(cat, "bronze", TABLE, touched, bronze_touched)
-    _replace_rows(cat, "bronze", BIASED_TABLE, touched, biased_rows(bronze_touched))
-    _replace_rows(cat, "silver", TABLE, touched, silver_rows(bronze_touched))
-    _replace_rows(cat, "silver", BIASED_TABLE, touched, silver_rows(biased_rows(bronze_touched)))
-    _replace_rows(cat, "gold", TABLE, touched, gold_rows(silver_rows(bronze_touched), code_books))
-    _replace_rows(cat, "gold", BIASED_TABLE, touched,
+    _replace_rows(cat, "bronze", TABLE, touched, ranges, bronze_touched)
+    _replace_rows(cat, "bronze", BIASED_TABLE, touched, ranges, biased_rows(bronze_touched))
+    _replace_rows(cat, "silver", TABLE, touched, ranges, silver_rows(bronze_touched))
+    _replace_rows(cat, "silver", BIASED_TABLE, touched, ranges, silver_rows(biased_rows(bronze_touched)))
+    _replace_rows(cat, "gold", TABLE, touched, ranges, gold_rows(silver_rows(bronze_touched), code_books))
+    _replace_rows(cat, "gold", BIASED_TABLE, touched, ranges,
                   gold_rows(silver_rows(biased_rows(bronze_touched)), code_books))
     run_id = uuid.uuid4().hex
     cat.append(files.select("source", "source_file", F.lit(run_id).alias("run_id")), "bronze", PROCESSED_TABLE)
