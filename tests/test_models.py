@@ -112,3 +112,12 @@ def test_promoted_models_are_found_by_variant(spark, sf001):
     cat.append(spark.createDataFrame(newer.collect(), newer.schema), "ml", promotion.MODEL_TABLE)
     assert {m["variant"]: m["run_id"] for m in promotion.current_models(cat, sf001)}["biased"] == "later"
     assert all(T.load_model(r["model_path"]) for r in first)
+
+
+def test_a_reloaded_model_predicts_the_same(spark, sf0001, split, monkeypatch):
+    monkeypatch.setattr(T, "ForestSettings", lambda: SMALL)
+    got = experiments.model_roundtrip(spark, sf0001).collect()
+    scorable = {r["row_id"] for r in split.where("split = 'test'").where(~_has_gap()).select("row_id").collect()}
+    assert {r["row_id"] for r in got} == scorable and len(got) == len(scorable)
+    assert all(r["prediction_before"] == r["prediction_after"] and r["probability_before"] == r["probability_after"] for r in got)
+    assert len({r["probability_after"] for r in got}) > 10

@@ -150,3 +150,21 @@ def test_person_scores_follow_the_latest_records(spark, sf0001, monkeypatch):
     scored = {r["row_id"]: (r["prediction"], r["probability"]) for r in got}
     assert {k: scored[k] for k in at_once if k in scored} == {k: v for k, v in at_once.items() if k in scored}
     assert all(v == (None, None) for k, v in scored.items() if k not in at_once)
+
+
+def test_scored_accuracy_resumes_and_counts_repeated_lines_once(spark, sf0001, monkeypatch):
+    """The second half arrives in a new session, together with lines that were counted before the stop."""
+    import pyarrow.parquet as pq
+
+    table, landing = pq.read_table(f"{sf0001}/scored_rows.parquet"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    half = table.num_rows // 2
+    checkpoint = bronze.checkpoint_location(spark, "accuracy")
+    monkeypatch.setattr(monitors, "checkpoint_location", lambda *_: checkpoint)
+    cat = _catalog(spark, "accuracy")
+    pq.write_table(table.slice(0, half), f"{landing}/scored_rows_0.parquet")
+    first = monitors.stream_scored_accuracy(spark, landing, cat).collect()
+    _forget_tables(spark, cat, "gold")
+    pq.write_table(table.slice(half // 2), f"{landing}/scored_rows_1.parquet")
+    final = monitors.stream_scored_accuracy(spark, landing, cat, checkpoint=checkpoint)
+    assert_same_rows(final, duck(sf0001), monitors.STREAM_SCORED_ACCURACY_SQL)
+    assert 0 < sum(r["rows"] for r in first) < sum(r["rows"] for r in final.collect())
