@@ -135,7 +135,8 @@ class LayerCatalog:
         return RANGE in self.spark.table(self.qualified(layer, table)).columns
 
     def _range(self) -> Column:
-        return F.expr(f"row_id div {self.range_width}")
+        """The range of a row; rows without an id lie in the first."""
+        return F.expr(f"coalesce(row_id div {self.range_width}, 0)")
 
     def ranges_of(self, rows: DataFrame) -> list[int]:
         """The ranges in which the ``row_id`` of these rows lie; there are as many as the table has files, not rows."""
