@@ -4,7 +4,8 @@ Unit vectors with a cosine of at least c lie within eps = sqrt(2 - 2c) of each o
 principal dimensions, sorted by the cells of an eps grid on the leading ones, and cut into intervals of the sequence.
 Pairs of intervals are joined recursively: first over ever shorter runs of intervals as joins of small tables, then
 inside a task over halves of two intervals. Wherever the boxes around two parts are further apart than eps, the
-parts are skipped; what is left at the end is compared in full.
+parts are skipped; what is left at the end is compared in full. A task joins two whole groups of neighbouring intervals, so
+that each interval is sent once for each group and not once for each interval near it.
 """
 
 from __future__ import annotations
@@ -26,6 +27,12 @@ INTERVAL = 4096
 LEAF = 256
 #: Intervals that form one of the next level.
 FAN = 8
+#: Bytes of vectors, in doubles, in one group of neighbouring intervals; a task holds one group in memory.
+GROUP_BYTES = 48 << 20
+#: Groups into which even small tables are cut, so that there are enough tasks.
+GROUPS = 8
+#: Tasks that share the pairs of groups at most.
+MOST_TASKS = 4000
 #: Leading principal dimensions of the grid and of the boxes.
 GRID_DIMS = 8
 #: Rows from which the principal dimensions are estimated; any rotation gives right results, a good one skips more.
@@ -58,14 +65,14 @@ def _packed(dims: int, width: int):
         sizes = np.diff(lists.offsets.to_numpy())
         values = np.zeros((len(sizes), width))
         values[np.arange(width) < sizes[:, None]] = lists.flatten().to_numpy()
-        values /= np.abs(values).max(axis=1, keepdims=True)
-        values /= np.linalg.norm(values, axis=1, keepdims=True)
+        with np.errstate(over="ignore"):
+            single = values.astype(np.float32)
         places = rows["p"].combine_chunks().flatten().to_numpy().reshape(-1, dims)
         return pa.RecordBatch.from_pydict({
             "first": [rows["node"][0].as_py()], "n": [len(sizes)],
             "low": [places.min(axis=0)], "high": [places.max(axis=0)],
             "nodes": [rows["node"].to_numpy().tobytes()], "copies": [rows["copies"].to_numpy().tobytes()],
-            "places": [places.tobytes()], "vectors": [values.tobytes()]})
+            "places": [places.tobytes()], "vectors": [(single if (single == values).all() else values).tobytes()]})
 
     return run
 
@@ -76,50 +83,78 @@ def _apart(low_a, high_a, low_b, high_b) -> float:
     return float(np.sqrt((gap * gap).sum()))
 
 
-def _compare(cosine: float, dims: int):
-    """For rows of two intervals: each linked vector's number of links, and a link to the root of its set in them."""
+class Interval:
+    """The vectors of one interval, scaled to length 1."""
+
+    def __init__(self, nodes: bytes, copies: bytes, places: bytes, vectors: bytes, dims: int, width: int):
+        self.nodes, self.copies = np.frombuffer(nodes, np.int64), np.frombuffer(copies, np.int64)
+        self.places = np.frombuffer(places).reshape(-1, dims)
+        self.low, self.high = self.places.min(axis=0), self.places.max(axis=0)
+        # they come in single precision if that holds them exactly
+        stored = np.float32 if len(vectors) == 4 * width * len(self.nodes) else np.float64
+        values = np.frombuffer(vectors, stored).reshape(-1, width).astype(float)
+        values /= np.abs(values).max(axis=1, keepdims=True)
+        values /= np.linalg.norm(values, axis=1, keepdims=True)
+        self.vectors, self.single = values, values.astype(np.float32)
+
+
+def _links(one: Interval, other: Interval, cosine: float, eps: float) -> pa.RecordBatch | None:
+    """Each linked vector's number of links between two intervals, or inside one, and a link to the root of its set in them."""
+    same, sides = one is other, (one, other)
+    links = [np.zeros(len(s.nodes), np.int64) for s in sides]
+    size = len(one.nodes)
+    roots = np.arange(size + len(other.nodes))
+
+    def join(a: slice, b: slice) -> None:
+        p, q = one.places[a], other.places[b]
+        if same and b.stop <= a.start or _apart(p.min(0), p.max(0), q.min(0), q.max(0)) > eps:
+            return
+        if max(len(p), len(q)) > LEAF:
+            halves = [[slice(s.start, m), slice(m, s.stop)] if s.stop - s.start > LEAF else [s]
+                      for s in (a, b) for m in [(s.start + s.stop) // 2]]
+            for x in halves[0]:
+                for y in halves[1]:
+                    join(x, y)
+            return
+        # single precision rules out most parts; what it lets through is decided in double precision
+        if (one.single[a] @ other.single[b].T).max() < cosine - 1e-4:
+            return
+        i, j = np.nonzero(one.vectors[a] @ other.vectors[b].T >= cosine)
+        i, j = i + a.start, j + b.start
+        if same:
+            i, j = i[i < j], j[i < j]
+        np.add.at(links[0], i, other.copies[j])
+        np.add.at(links[1], j, one.copies[i])
+        join_roots(roots, i, j if same else j + size)
+
+    join(slice(0, size), slice(0, len(other.nodes)))
+    nodes = [s.nodes for s in sides]
+    if same:
+        links, nodes, roots = [links[0] + links[1]], nodes[:1], roots[:size]
+    every, count = np.concatenate(nodes), np.concatenate(links)
+    some = count > 0
+    if not some.any():
+        return None
+    return pa.RecordBatch.from_arrays([pa.array(every[some]), pa.array(every[roots][some]), pa.array(count[some])], names=["a", "b", "links"])
+
+
+def _compare(cosine: float, dims: int, width: int):
+    """Links between two groups of intervals, or inside one. Intervals come by pair of groups, those of the first group first."""
     eps = math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
 
     def run(batches):
+        pair, held = None, []
         for batch in slices(batches, 1):
-            same, *sides = (c[0].as_py() for c in batch.columns)
-            nodes, copies, places, vectors = zip(*((np.frombuffer(n, np.int64), np.frombuffer(c, np.int64),
-                                                    np.frombuffer(p).reshape(-1, dims), np.frombuffer(v).reshape(len(n) // 8, -1))
-                                                   for n, c, p, v in (sides[:4], sides[4:])))
-            links = [np.zeros(len(n), np.int64) for n in nodes]
-            size = len(nodes[0])
-            roots = np.arange(size + len(nodes[1]))
-            single = [v.astype(np.float32) for v in vectors]
-
-            def join(a: slice, b: slice) -> None:
-                p, q = places[0][a], places[1][b]
-                if same and b.stop <= a.start or _apart(p.min(0), p.max(0), q.min(0), q.max(0)) > eps:
-                    return
-                if max(len(p), len(q)) > LEAF:
-                    halves = [[slice(s.start, m), slice(m, s.stop)] if s.stop - s.start > LEAF else [s]
-                              for s in (a, b) for m in [(s.start + s.stop) // 2]]
-                    for x in halves[0]:
-                        for y in halves[1]:
-                            join(x, y)
-                    return
-                # single precision rules out most parts; what it lets through is decided in double precision
-                if (single[0][a] @ single[1][b].T).max() < cosine - 1e-4:
-                    return
-                i, j = np.nonzero(vectors[0][a] @ vectors[1][b].T >= cosine)
-                i, j = i + a.start, j + b.start
-                if same:
-                    i, j = i[i < j], j[i < j]
-                np.add.at(links[0], i, copies[1][j])
-                np.add.at(links[1], j, copies[0][i])
-                join_roots(roots, i, j if same else j + size)
-
-            join(slice(0, size), slice(0, len(nodes[1])))
-            if same:
-                links, nodes, roots = [links[0] + links[1]], nodes[:1], roots[:size]
-            every, count = np.concatenate(nodes), np.concatenate(links)
-            some = count > 0
-            yield pa.RecordBatch.from_arrays([pa.array(every[some]), pa.array(every[roots][some]), pa.array(count[some])],
-                                             names=["a", "b", "links"])
+            first, second, own, *stored = (c[0].as_py() for c in batch.columns)
+            if pair != (first, second):
+                pair, held = (first, second), []
+            new = Interval(*stored, dims, width)
+            if own == second:
+                for old in [*held, new] if first == second else held:
+                    if _apart(old.low, old.high, new.low, new.high) <= eps and (found := _links(old, new, cosine, eps)):
+                        yield found
+            if own == first:
+                held.append(new)
 
     return run
 
@@ -189,10 +224,14 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_
     pairs = _near_intervals(boxes.select("at", "low", "high"), ends[-1], eps)
 
     stored = packed.select("first", "nodes", "copies", "places", "vectors").join(boxes.select("first", "at"), "first").drop("first")
-    side = lambda s: stored.select(F.col("at").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("nodes", "copies", "places", "vectors")))
-    both = pairs.join(side("i"), "i").join(side("j"), "j").select(
-        (F.col("i") == F.col("j")).alias("same"), *(f"{c}_{s}" for s in "ij" for c in ("nodes", "copies", "places", "vectors")))
-    found = materialize(both.repartition(F.xxhash64("nodes_i", "nodes_j")).mapInArrow(_compare(cosine, GRID_DIMS), "a long, b long, links long"))
+    size = max(1, min(GROUP_BYTES // (8 * width * INTERVAL), -(-ends[-1] // GROUPS)))
+    group = lambda c: F.floor(F.col(c) / size)
+    sent = pairs.select(group("i").alias("first"), group("j").alias("second"), F.explode(F.array("i", "j")).alias("at")).distinct()
+    parts = -(-ends[-1] // size)
+    both = (sent.join(stored, "at").repartition(min(MOST_TASKS, 2 * parts * (parts + 1)), "first", "second")
+            .sortWithinPartitions("first", "second", "at")
+            .select("first", "second", group("at").alias("own"), "nodes", "copies", "places", "vectors"))
+    found = materialize(both.mapInArrow(_compare(cosine, GRID_DIMS, width), "a long, b long, links long"))
 
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("a", "b"))

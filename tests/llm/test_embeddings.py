@@ -42,6 +42,30 @@ def test_links_equal_all_pairs(spark, monkeypatch, interval, leaf):
     assert Counter(map(tuple, got)) == by_hand(rows, 0.95)
 
 
+def test_intervals_are_sent_once_for_each_group(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "INTERVAL", 16)
+    monkeypatch.setattr(embeddings, "GROUPS", 4)
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(1000, 12)).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate([*vectors, *(vectors[:50] + np.float32(0.01))])]
+    received, compare = spark.sparkContext.accumulator(0), embeddings._compare
+
+    def counted(*args):
+        run = compare(*args)
+
+        def counting(batches):
+            for batch in batches:
+                received.add(sum(len(column.buffers()[2] or b"") for column in batch.columns if column.type == "binary"))
+                yield batch
+
+        return lambda batches: run(counting(batches))
+
+    monkeypatch.setattr(embeddings, "_compare", counted)
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert Counter(map(tuple, embeddings.linked_vectors(frame).collect())) == by_hand(rows, 0.95)
+    assert 0 < received.value < 10 * len(rows) * 8 * (12 + embeddings.GRID_DIMS + 2)
+
+
 def test_tables_without_usable_vectors(spark):
     frame = spark.createDataFrame([(1, None), (2, [0.0, 0.0])], "vec_id long, embedding array<float>")
     assert {tuple(r) for r in embeddings.linked_vectors(frame).collect()} == {(1, 0, 1, True), (2, 0, 2, True)}
