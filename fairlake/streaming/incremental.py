@@ -1,11 +1,10 @@
 """Incremental refresh of the six layer tables from delivery files not processed before.
 
 A run takes the delivery files (``source_file`` values) that no earlier run recorded, merges their lines into the
-bronze state exactly as the streaming upsert does, and then updates each layer table only for the persons those
-lines touched: their old rows are removed (anti-join on ``row_id``) and their rebuilt rows added. The tables are stored
-by ranges of ``row_id``, and ranges without a touched person are neither read nor rewritten. The files are recorded
-last, so a run stopped midway is simply repeated: the merge is idempotent, and the layers are rebuilt for the same
-touched persons.
+bronze state exactly as the streaming upsert does, and then updates the layer tables. All are stored by the same ranges
+of ``row_id``: a range with a touched person is rebuilt from that range of the table before it, without a shuffle, and
+other ranges are neither read nor rewritten. The files are recorded last, so a run stopped midway is simply repeated: the
+merge is idempotent, and the same ranges are rebuilt.
 """
 
 from __future__ import annotations
@@ -50,14 +49,6 @@ def _processed(spark: SparkSession, cat: LayerCatalog) -> DataFrame:
     return cat.table("bronze", PROCESSED_TABLE)
 
 
-def _replace_rows(cat: LayerCatalog, layer: str, table: str, touched: DataFrame, ranges: list[int], rebuilt: DataFrame) -> None:
-    """Replace the touched persons, who lie in ``ranges``, by their rebuilt rows."""
-    if cat.recover(layer, table):
-        kept = cat.table(layer, table, ranges).join(touched, "row_id", "left_anti")
-        rebuilt = kept.unionByName(rebuilt.select(*kept.columns))
-    cat.write_ranges(rebuilt, layer, table, ranges)
-
-
 def incremental_layer_refresh(spark: SparkSession, data_dir: str, catalog: LayerCatalog | None = None,
                               max_files: int | None = None) -> DataFrame:
     """Process the delivery files not seen before and update the six layer tables; returns their row counts.
@@ -80,22 +71,20 @@ def incremental_layer_refresh(spark: SparkSession, data_dir: str, catalog: Layer
     if files.limit(1).count() == 0:
         return _counts_after(spark, cat)
 
-    f_lines = features.join(files.where(F.col("source") == "features").select("source_file"), "source_file")
-    l_lines = labels.join(files.where(F.col("source") == "labels").select("source_file"), "source_file")
-    lines = delivery_lines(f_lines.drop("__source"), l_lines.drop("__source"))
-    touched = lines.select("row_id").distinct()
-
-    ranges = cat.ranges_of(touched)
+    # one row for each delivered file, so the lines need not be shuffled to find theirs
+    new = lambda source: F.broadcast(files.where(F.col("source") == source).select("source_file"))
+    lines = delivery_lines(features.join(new("features"), "source_file"), labels.join(new("labels"), "source_file"))
+    ranges = cat.ranges_of(lines)
     cat.write_ranges(merge_lines(current_state(spark, cat, ranges), lines), "bronze", STATE_TABLE, ranges)
-    bronze_touched = bronze_from_state(current_state(spark, cat, ranges).join(touched, "row_id"))
+
     code_books = read_code_books(spark, data_dir)
-    _replace_rows(cat, "bronze", TABLE, touched, ranges, bronze_touched)
-    _replace_rows(cat, "bronze", BIASED_TABLE, touched, ranges, biased_rows(bronze_touched))
-    _replace_rows(cat, "silver", TABLE, touched, ranges, silver_rows(bronze_touched))
-    _replace_rows(cat, "silver", BIASED_TABLE, touched, ranges, silver_rows(biased_rows(bronze_touched)))
-    _replace_rows(cat, "gold", TABLE, touched, ranges, gold_rows(silver_rows(bronze_touched), code_books))
-    _replace_rows(cat, "gold", BIASED_TABLE, touched, ranges,
-                  gold_rows(silver_rows(biased_rows(bronze_touched)), code_books))
+    known = lambda state: bronze_from_state(state.where("row_id IS NOT NULL"))
+    encoded = lambda silver: gold_rows(silver, code_books)
+    for layer, table, source, build in (
+            ("bronze", TABLE, ("bronze", STATE_TABLE), known), ("bronze", BIASED_TABLE, ("bronze", TABLE), biased_rows),
+            ("silver", TABLE, ("bronze", TABLE), silver_rows), ("silver", BIASED_TABLE, ("bronze", BIASED_TABLE), silver_rows),
+            ("gold", TABLE, ("silver", TABLE), encoded), ("gold", BIASED_TABLE, ("silver", BIASED_TABLE), encoded)):
+        cat.write_ranges(build(cat.table(*source, ranges)), layer, table, ranges, dealt=True)
     run_id = uuid.uuid4().hex
     cat.append(files.select("source", "source_file", F.lit(run_id).alias("run_id")), "bronze", PROCESSED_TABLE)
     return layer_counts(cat)

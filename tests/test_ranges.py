@@ -55,3 +55,14 @@ def test_a_new_session_finds_every_range_where_it_was_written_last(spark):
     again.drop_replaced("bronze", "people")  # written by another object, so nothing goes
     again.write_ranges(_people(spark, [11]), "bronze", "people", [1])
     assert _content(again) == {11: "old", 35: "new", -4: "new", 41: "new"}
+
+
+def test_rows_of_a_table_with_the_same_ranges_are_not_shuffled(spark, monkeypatch):
+    cat = LayerCatalog(spark, namespaces={"bronze": "ranges_dealt"}, range_width=10)
+    cat.write_ranges(_people(spark, range(40)), "bronze", "source")
+    hints, hint = [], type(spark.range(1)).hint
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda df, name, *args: hints.append(name) or hint(df, name, *args))
+    cat.write_ranges(cat.table("bronze", "source"), "bronze", "people", dealt=True)
+    assert hints == [] and len(_files(cat.table("bronze", "people"))) == 4 and len(_content(cat)) == 40
+    cat.write_ranges(cat.table("bronze", "source", [1]).withColumn("name", F.lit("new")), "bronze", "people", [1], dealt=True)
+    assert hints == [] and _content(cat) == {i: "new" if 10 <= i < 20 else "old" for i in range(40)}
