@@ -187,24 +187,21 @@ def _inspect(keys, texts):
         yield key, fixed, list(proposals(text or "", fixed))
 
 
-def _select(found: DataFrame, examples: int, precision: float) -> DataFrame:
+def _select(found: DataFrame, precision: float) -> DataFrame:
     """``row, kind, start, end, chance`` of the open proposals that the trees accept."""
     none = found.select("row", "kind", "start", "end", F.lit(0.0).alias("chance")).limit(0)
     sizes = {r["right"]: r["count"] for r in found.where("right IS NOT NULL").groupBy("right").count().collect()}
     if len(sizes) < 2 or min(sizes.values()) < 20:
         return none
-    draw = F.pmod(F.xxhash64("row", "kind", "start"), F.lit(1 << 30)) / (1 << 30)
-    share = F.when(F.col("right") == 1, min(1.0, examples / sizes[1.0])).otherwise(min(1.0, examples / sizes[0.0]))
-    weight = F.when(F.col("right") == 1, max(1.0, sizes[1.0] / examples)).otherwise(max(1.0, sizes[0.0] / examples))
-    sample = materialize(found.where("right IS NOT NULL").where(draw < share).select("row", "kind", "right", weight.alias("weight"), array_to_vector("features").alias("x")))
+    examples = found.where("right IS NOT NULL").select("row", "kind", "right", array_to_vector("features").alias("x"))
     apart = F.pmod(F.xxhash64("row", F.lit("held out")), F.lit(4)) == 0
-    trees = GBTClassifier(featuresCol="x", labelCol="right", weightCol="weight", maxIter=12, maxDepth=4, seed=1).fit(sample.where(~apart))
+    trees = GBTClassifier(featuresCol="x", labelCol="right", maxIter=12, maxDepth=4, seed=1).fit(examples.where(~apart))
     chance = vector_to_array("probability")[1]
 
     # for each kind, the lowest of twenty steps from which on held-out proposals are right often enough
-    judged = trees.transform(sample.where(apart)).select("kind", "right", "weight", F.floor(chance * 20).alias("step"))
+    judged = trees.transform(examples.where(apart)).select("kind", "right", F.floor(chance * 20).alias("step"))
     held: dict[str, dict[int, Counter]] = {}
-    for r in judged.groupBy("kind", "step", "right").agg(F.sum("weight").alias("n")).collect():
+    for r in judged.groupBy("kind", "step", "right").agg(F.count("*").alias("n")).collect():
         held.setdefault(r["kind"], {}).setdefault(r["step"], Counter())[r["right"]] += r["n"]
     accept = F.lit(False)
     for kind, steps in held.items():
@@ -215,13 +212,13 @@ def _select(found: DataFrame, examples: int, precision: float) -> DataFrame:
     return trees.transform(open_).select("row", "kind", "start", "end", chance.alias("chance")).where(accept)
 
 
-def find_personal_data(docs: DataFrame, examples: int = 10_000, precision: float = 0.98) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.98) -> DataFrame:
     """Per row of ``docs`` (``doc_id, text``): counts and places of personal data.
 
     Returns ``doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans``: counts and hash of the spans of fixed
-    patterns, and all spans as ``kind:start:end``. The trees learn from about ``examples`` proposals of either sort and
-    add spans that are right at the rate ``precision`` on held-out ones; with too few examples they add none. Null and
-    empty texts have no spans; repeated rows are repeated.
+    patterns, and all spans as ``kind:start:end``. The trees learn from the examples in three quarters of the rows and add
+    spans that are right at the rate ``precision`` on all others; with too few examples they add none. Null and empty texts
+    have no spans; repeated rows are repeated.
     """
     span = "struct<kind:string,start:int,end:int>"
     proposal = "struct<kind:string,start:int,end:int,right:double,open:boolean,features:array<double>>"
@@ -231,7 +228,7 @@ def find_personal_data(docs: DataFrame, examples: int = 10_000, precision: float
     rows = materialize(map_rows(docs.select("doc_id", "text"), f"doc_id long, fixed array<{span}>, more array<{proposal}>", as_structs)
                        .withColumn("row", F.monotonically_increasing_id()))
     found = rows.select("row", F.explode("more").alias("p")).select("row", "p.*")
-    best = _select(found, examples, precision).groupBy("row", "start", "end").agg(F.max_by("kind", "chance").alias("kind"))
+    best = _select(found, precision).groupBy("row", "start", "end").agg(F.max_by("kind", "chance").alias("kind"))
     added = best.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
 
     def listed(spans):

@@ -102,6 +102,22 @@ def test_personal_data_in_other_notations(spark):
     assert all(right[k, True] >= 190 for k in range(2, 8)), right
 
 
+def test_trees_learn_from_all_examples(spark, monkeypatch):
+    rng, learned = random.Random(17), []
+    key = lambda: f"{rng.getrandbits(80):020x}1"
+    rows = [(i, f"password={key()} " + " ".join(key() for _ in range(8))) for i in range(4000)]  # all keys are invented
+
+    class Counting(personal.GBTClassifier):
+        def fit(self, examples):
+            learned.append(examples.count())
+            return super().fit(examples)
+
+    monkeypatch.setattr(personal, "GBTClassifier", Counting)
+    got = personal.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert learned[0] > 0.7 * 9 * len(rows)
+    assert sum(r["spans"].startswith("secret:9:") for r in got) > 0.95 * len(rows)
+
+
 def test_license_notices(spark):
     notices = ["Licensed under CC BY-NC 4.0.", "This work is licensed under the GNU General Public License, version 3.", "ALL rights reserved all Rights reserved",
                "Licensed under the Apache License, Version 2.0.", "released under the mit license", "cc by cc by", "license of the under", "General\nPublic License"]
