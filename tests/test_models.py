@@ -39,6 +39,14 @@ def test_training_does_not_depend_on_the_input_layout(spark, split):
     assert predictions[0] == predictions[1]
 
 
+def test_large_fits_keep_no_table_of_nodes(spark, sf0001, split, monkeypatch):
+    kept, fit = [], T.Forest._fit
+    monkeypatch.setattr(T.Forest, "_fit", lambda self, rows: kept.append(self.getCacheNodeIds()) or fit(self, rows))
+    experiments.underrepresentation_curve(spark, sf0001, (1.0,), SMALL)
+    experiments.tune_variant(spark, split, "unbiased", n_trials=1)
+    assert kept == [False, False]
+
+
 def test_scores_recall_and_reload(spark, sf0001, split):
     _, path, scored = experiments.train_forest_model(spark, sf0001, SMALL)
     rows = scored.collect()
