@@ -64,3 +64,18 @@ def test_rows_of_one_label_and_none_at_all(spark):
     assert {r["prediction"] for r in model.transform(df).collect()} == {1.0} and model.stages[-1].totalNumNodes == 3
     with pytest.raises(Exception):
         T.fit_forest(df.where("a < 0"), ["a"], "y", T.ForestSettings(3, 2))
+
+
+def test_weights_may_differ_among_rows_of_a_label(rows):
+    trees, edges = G.grow_forest(rows, "x", "y", F.col("a") + 1, G.Growth(2, 4, 2, False, "gini", 20, 32, 3))
+    table = rows.select("a", "b", "c", "y").toPandas().to_numpy()
+    for first, second, *_ in trees:
+        left = table[:, first.feature[0]] <= edges[first.feature[0]][first.cut[0]]
+        for node, own in enumerate((table[left], table[~left])):
+            assert second.sums[node] == pytest.approx([len(own), *((own[own[:, 3] == y, 0] + 1).sum() for y in (0, 1))])
+
+
+def test_rows_descend_to_the_child_on_their_side():
+    bins = np.array([[3, 250], [4, 9]], np.uint8)
+    steps = G.steps_of(np.array([0, 1]), np.array([3, 0xFFFF]), np.array([5, 1]))
+    assert G.descend(steps, bins.ravel(), np.array([0, 2, 0]), np.array([0, 0, 1])).tolist() == [5, 6, 1]
