@@ -129,3 +129,15 @@ def test_a_reloaded_model_predicts_the_same(spark, sf0001, split, monkeypatch):
     assert {r["row_id"] for r in got} == scorable and len(got) == len(scorable)
     assert all(r["prediction_before"] == r["prediction_after"] and r["probability_before"] == r["probability_after"] for r in got)
     assert len({r["probability_after"] for r in got}) > 10
+
+
+def test_training_rows_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = experiments.materialize(spark.range(500).withColumnRenamed("id", "row_id").mapInPandas(count, "row_id long"))
+    assert rows.count() == 500 and seen.value == 500
