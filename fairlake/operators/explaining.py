@@ -12,11 +12,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fairlake.operators.training import load_model
+from fairlake.operators.forest_scoring import score_rows
+from fairlake.operators.training import load_model, saved_trees, standardized
 
 #: Rows that are explained together, so that each leaf's parts are worked out once for many of them.
 ROWS_AT_ONCE = 50_000
@@ -86,14 +85,9 @@ def leaves_of(nodes: dict[int, tuple]) -> tuple[float, list[Leaves]]:
 
 def tree_nodes(spark: SparkSession, path: str) -> list[dict[int, tuple]]:
     """The nodes of each tree of a saved forest pipeline; a fitted model, so small whatever it was trained on."""
-    n = F.col("nodeData")
-    weight = F.aggregate(n["impurityStats"], F.lit(0.0), lambda a, b: a + b)
-    rows = spark.read.parquet(f"{path}/model/stages/*_Forest_*/data").select(
-        "treeID", n["id"], n["leftChild"], n["rightChild"], n["split"]["featureIndex"], F.try_element_at(n["split"]["leftCategoriesOrThreshold"], F.lit(1)),
-        weight, F.try_divide(n["impurityStats"][1], weight)).collect()
     trees: dict[int, dict[int, tuple]] = {}
-    for tree, node, *rest in rows:
-        trees.setdefault(tree, {})[node] = tuple(rest)
+    for tree, node, left, right, feature, threshold, zero, one in saved_trees(spark, path):
+        trees.setdefault(tree, {})[node] = (left, right, feature, threshold, zero + one, one / (zero + one) if zero + one else None)
     return list(trees.values())
 
 
@@ -102,8 +96,8 @@ def explain(path: str, df: DataFrame, features: Sequence[str], keep: Sequence[st
     raised or lowered the probability. These and ``base`` add up to the probability."""
     spark = df.sparkSession
     trees = spark.sparkContext.broadcast([leaves_of(nodes) for nodes in tree_nodes(spark, path)])
-    scored = load_model(path).transform(df).select(*keep, F.col("prediction").cast("long").alias("prediction"), vector_to_array("probability")[1].alias("probability"),
-                                                   vector_to_array("__features").alias("__x"))
+    model = load_model(path)
+    scored = score_rows(standardized(model, df), "__x", model.stages[-1].fitted, [*keep, "__x"])
     names = [*keep, "prediction", "probability"]
 
     def explained(held: list[pd.DataFrame]) -> pd.DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,3 +142,17 @@ def test_training_rows_are_worked_out_once(spark):
 
     rows = experiments.materialize(spark.range(500).withColumnRenamed("id", "row_id").mapInPandas(count, "row_id long"))
     assert rows.count() == 500 and seen.value == 500
+
+
+def test_scores_are_those_of_mllib(spark, tmp_path):
+    # made-up rows, one without a feature
+    rng = np.random.default_rng(3)
+    rows = [(i, float(a), float(b), int((a > 3) ^ (b > .5) ^ (c < .1)), 1.0 + i % 2) for i, (a, b, c) in enumerate(zip(rng.integers(0, 9, 2000), rng.random(2000), rng.random(2000)))]
+    df = spark.createDataFrame([*rows, (-1, None, 0.5, 1, 1.0)], "row_id long, a double, b double, y long, weight double")
+    settings = T.ForestSettings(7, 6)
+    model = T.fit_forest(df, ["a", "b"], "y", settings)
+    loaded = T.load_model(T.save_model(model, str(tmp_path / "m"), df, ["a", "b"], settings))
+    want = sorted((r["row_id"], int(r["prediction"]), float(r["probability"][1])) for r in model.transform(df).collect())
+    assert len(want) == 2000 and len({p for _, _, p in want}) > 50
+    for own in (model, loaded):
+        assert sorted(tuple(r) for r in T.score(own, df).collect()) == want
