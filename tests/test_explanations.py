@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 
 from fairlake.operators import training as T
 from fairlake.operators.encoding import nearest_entries
-from fairlake.operators.explaining import explain, tree_nodes
+from fairlake.operators.explaining import Leaves, explain, tree_nodes
 from fairlake.operators.intervals import gap_intervals
 from fairlake.plans import experiments, profiles
 
@@ -129,3 +130,23 @@ def test_doubted_labels_come_from_models_that_never_saw_them(spark, sf0001):
     rows = {r["row_id"]: r["income"] for r in experiments.gold_with_split(spark, sf0001).select("row_id", "income").collect()}
     assert got and len({r["row_id"] for r in got}) == len(got)
     assert all(0 <= r["confidence"] < 0.3 and rows[r["row_id"]] == r["income"] for r in got)
+
+
+def test_parts_of_leaves_with_many_features():
+    # made-up leaves on paths of ten features, one of which let no training row through
+    rng = np.random.default_rng(4)
+    d, shares = 10, rng.random((1500, 10))
+    shares[0, 3] = 0
+    leaves = Leaves([(0.4, {f: (0, 1, s) for f, s in enumerate(own)}) for own in shares])
+    start = time.perf_counter()
+    got = leaves.parts()
+    assert time.perf_counter() - start < 15
+    for leaf, way in ((0, 0), (0, 0b1001), (7, 0b1110110101), (199, 1023)):
+        passes = [way >> f & 1 for f in range(d)]
+        for f in (0, 3, 9):
+            total = 0.0
+            for k in range(d):
+                for known in combinations([g for g in range(d) if g != f], k):
+                    rest = math.prod(passes[g] if g in known else shares[leaf, g] for g in range(d) if g != f)
+                    total += rest * math.factorial(k) * math.factorial(d - 1 - k) / math.factorial(d)
+            assert got[leaf, way, f] == pytest.approx(0.4 * (passes[f] - shares[leaf, f]) * total, abs=1e-12)
