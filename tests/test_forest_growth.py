@@ -79,3 +79,8 @@ def test_rows_descend_to_the_child_on_their_side():
     bins = np.array([[3, 250], [4, 9]], np.uint8)
     steps = G.steps_of(np.array([0, 1]), np.array([3, 0xFFFF]), np.array([5, 1]))
     assert G.descend(steps, bins.ravel(), np.array([0, 2, 0]), np.array([0, 0, 1])).tolist() == [5, 6, 1]
+
+
+@pytest.mark.parametrize("n", [1, 4, 1001])
+def test_random_numbers_are_those_of_integers(n):
+    assert G.random_numbers([42, 3], n).tolist() == np.random.default_rng([42, 3]).integers(0, 1 << 16, n, np.uint16).tolist()
